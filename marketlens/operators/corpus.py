@@ -84,7 +84,11 @@ def with_row_id(df: DataFrame, materialize: bool = True) -> DataFrame:
     plain file scan with narrow steps is already deterministic and needs no checkpoint.
     """
     out = df.withColumn(ROW_ID, F.monotonically_increasing_id())
-    return out.checkpoint(eager=True) if materialize else out
+    if not materialize:
+        return out
+    from marketlens import workspace
+    workspace.root(df.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def drop_rare_words(rows: DataFrame, rare: DataFrame, text: str = "clean_content",

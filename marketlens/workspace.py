@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +19,22 @@ class WorkspaceNotSet(RuntimeError):
 
 
 def root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from the running context or its configuration."""
+    """The session's checkpoint folder, from the running context or its configuration.
+
+    In local mode with no folder set, a new temporary folder is set as the checkpoint folder;
+    on a cluster an unset folder is an error, since executors need shared storage.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise WorkspaceNotSet(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkspaceNotSet(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        # A single-machine session has no shared storage to name; a fresh folder of its own
+        # serves for this application only.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
