@@ -93,12 +93,18 @@ def rare_words(spark: SparkSession, data_dir: str, min_count: int = 10) -> DataF
     return spark.read.parquet(path)
 
 
-def filtered_rows(spark: SparkSession, data_dir: str, min_count: int = 10) -> DataFrame:
-    """Train and test rows with rare training words removed, carrying a stable row id."""
+def filtered_rows_and_rare(spark: SparkSession, data_dir: str,
+                           min_count: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows with rare training words removed (carrying a stable row id), and
+    the rare-word list itself."""
     rows = corpus.with_row_id(split_rows(spark, data_dir))
     train = rows.filter(F.col("split") == "train")
     rare = corpus.rare_words(corpus.word_counts(train), min_count)
-    return corpus.drop_rare_words(rows, rare)
+    return corpus.drop_rare_words(rows, rare), rare
+
+
+def filtered_rows(spark: SparkSession, data_dir: str, min_count: int = 10) -> DataFrame:
+    return filtered_rows_and_rare(spark, data_dir, min_count)[0]
 
 
 def drop_rare_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,3 +220,43 @@ g AS (
     lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2])) FROM t
 )
 SELECT label, CAST(n AS INTEGER) AS n, word, COUNT(*) AS count FROM g GROUP BY label, n, word"""
+
+# Rows of the train and test sets with rare training words removed, with their tokens.
+_FILTERED_SQL = f"""
+{SPLIT_SQL},
+rare AS (SELECT word FROM (SELECT unnest(string_split(clean_content, ' ')) AS word FROM train)
+         GROUP BY word HAVING COUNT(*) < 10),
+rows AS (
+  SELECT row_number() OVER () AS rid, * FROM (
+    SELECT 'train' AS split, CAST(NULL AS BIGINT) AS review_id, clean_content, rating FROM train
+    UNION ALL SELECT 'test', review_id, clean_content, rating FROM test)
+),
+toks AS (
+  SELECT rid, CASE WHEN trim(clean_content) = '' THEN []
+    ELSE regexp_split_to_array(trim(clean_content), '\\s+') END AS t FROM rows
+),
+occ AS (SELECT rid, unnest(t) AS word, generate_subscripts(t, 1) AS pos FROM toks),
+kept AS (
+  SELECT o.rid, string_agg(o.word, ' ' ORDER BY o.pos) AS filtered
+  FROM occ o WHERE o.word NOT IN (SELECT word FROM rare) GROUP BY o.rid
+),
+filtered AS (SELECT r.*, COALESCE(k.filtered, '') AS filtered_content FROM rows r LEFT JOIN kept k ON r.rid = k.rid),
+terms AS (
+  SELECT rid, term, COUNT(*) AS count FROM (
+    SELECT rid, unnest(string_split(filtered_content, ' ')) AS term FROM filtered) GROUP BY rid, term
+),
+vocab AS (SELECT DISTINCT t.term FROM terms t JOIN filtered f ON t.rid = f.rid WHERE f.split = 'train'),
+doc_freq AS (SELECT t.term, COUNT(*) AS df FROM terms t JOIN filtered f ON t.rid = f.rid
+             WHERE f.split = 'train' GROUP BY t.term),
+n_train AS (SELECT COUNT(*) AS n FROM filtered WHERE split = 'train')"""
+
+# Exact while the training vocabulary has at most 262,144 distinct terms.
+TERM_COUNTS_SQL = f"""WITH {_FILTERED_SQL}
+SELECT f.split, f.review_id, f.clean_content, f.rating, t.term, t.count
+FROM terms t JOIN vocab v ON t.term = v.term JOIN filtered f ON t.rid = f.rid"""
+
+TFIDF_FEATURES_SQL = f"""WITH {_FILTERED_SQL}
+SELECT f.split, f.review_id, f.clean_content, f.rating, t.term,
+  t.count * ln(((SELECT n FROM n_train) + 1.0) / (COALESCE(d.df, 0) + 1.0)) AS weight
+FROM terms t JOIN vocab v ON t.term = v.term JOIN filtered f ON t.rid = f.rid
+LEFT JOIN doc_freq d ON t.term = d.term"""
