@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import clean, reports
+from marketlens.operators import clean, reports, sketches
 from marketlens.operators.decode import decode_products, decode_reviews, decode_shops
 from marketlens.functions.text import clean_text, spec_text
 from marketlens.plans.tables import (
-    build_product_shop, build_products, build_review_facts, build_reviews, build_shops, raw_table,
+    build_bigram_counts, build_product_shop, build_products, build_review_facts, build_reviews, build_shops, raw_table,
 )
 
 # The product looked up by name in the offers report: the hot product of the review table.
@@ -139,3 +139,19 @@ def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shops_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_shops(spark, data_dir)
+
+
+def approx_distinct_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewing customers per category (within 5% with high probability)."""
+    return sketches.approx_distinct(build_review_facts(spark, data_dir), "category_id",
+                                    "customer_id", "reviewers")
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of offer prices per category."""
+    return sketches.approx_quantiles(build_products(spark, data_dir), "category_id", "price")
+
+
+def approx_top_bigrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent bigrams over all clean review text, all sentiments together."""
+    return sketches.top_words(build_bigram_counts(spark, data_dir), k)
