@@ -62,12 +62,17 @@ def whitespace_tokens(text: Column | str) -> Column:
 
 
 def ngrams(token_array: Column | str, n: int) -> Column:
-    """Space-joined runs of n consecutive tokens; empty when there are fewer than n."""
+    """Space-joined runs of n consecutive tokens; empty when there are fewer than n.
+
+    Built by zipping n shifted slices of the array, which stays a tight loop in generated
+    code (a per-position `slice` allocates an array for every n-gram and is several times
+    slower).
+    """
     t = _col(token_array)
     if n == 1:
         return t
     k = F.size(t) - F.lit(n - 1)
-    return F.when(
-        k >= 1,
-        F.transform(F.sequence(F.lit(1), k), lambda i: F.array_join(F.slice(t, i, n), " ")),
-    ).otherwise(F.array().cast("array<string>"))
+    grams = F.slice(t, 1, k)
+    for j in range(2, n + 1):
+        grams = F.zip_with(grams, F.slice(t, j, k), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(k >= 1, grams).otherwise(F.array().cast("array<string>"))

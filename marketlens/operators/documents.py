@@ -19,12 +19,17 @@ def to_documents(df: DataFrame, index_name: str, chunk: int = CHUNK) -> DataFram
     docs = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                                {"ignoreNullFields": "true"}).alias("doc"))
     copies = docs.groupBy("doc").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows repeated at most `chunk` times are numbered where they are; only larger groups are
+    # cut into chunks and spread over tasks before numbering.
+    small = copies.filter(F.col("_n") <= chunk).select(
+        "doc", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_k"))
+    big = copies.filter(F.col("_n") > chunk)
     n_chunks = F.floor((F.col("_n") - 1) / chunk).cast("bigint")
-    chunks = copies.select("doc", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)).alias("_c"))
-    chunks = chunks.repartition("doc", "_c")
+    chunks = big.select("doc", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)).alias("_c")) \
+        .repartition("doc", "_c")
     start = F.col("_c") * chunk + 1
     stop = F.least(F.col("_n"), (F.col("_c") + 1) * chunk)
-    numbered = chunks.select("doc", F.explode(F.sequence(start, stop)).alias("_k"))
+    numbered = small.unionByName(chunks.select("doc", F.explode(F.sequence(start, stop)).alias("_k")))
     doc_id = F.concat(F.substring(F.sha2(F.col("doc"), 256), 1, 32), F.lit("-"), F.col("_k").cast("string"))
     return numbered.select(F.lit(index_name).alias("index_name"), doc_id.alias("doc_id"), "doc")
 
