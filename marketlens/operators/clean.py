@@ -60,36 +60,47 @@ def best_offer_snapshot(raw_products: DataFrame) -> DataFrame:
                           ["spid", "all_time_quantity_sold", "price"])
 
 
-_PRODUCT_PAYLOAD = [
-    "master_id", "sku", "price", "list_price", "original_price", "discount", "discount_rate",
-    "rating_average", "review_count", "productset_group_name", "all_time_quantity_sold",
-    "name", "short_description", "description", "specifications", "breadcrumbs",
-    "current_seller", "spid",
-]
+# The snapshot fields each products column is computed from.
+PRODUCT_SOURCES = {
+    "clean_name": ["name"], "clean_description": ["description"],
+    "clean_specifications": ["specifications"], "category_name": ["breadcrumbs"],
+    "category_id": ["breadcrumbs"], "seller_name": ["current_seller"],
+    "seller_store_id": ["current_seller"],
+}
 
 
-def clean_products(raw_products: DataFrame) -> DataFrame:
+def _product_columns():
+    top = F.get(F.col("breadcrumbs"), 0)
+    seller = F.col("current_seller")
+    return {
+        "clean_name": clean_text("name"),
+        "clean_description": clean_text("description"),
+        "clean_specifications": spec_text("specifications"),
+        "category_name": top["name"],
+        "category_id": to_id(top["category_id"]),
+        "seller_name": seller["name"],
+        "seller_store_id": to_id(seller["store_id"]),
+    }
+
+
+def clean_products(raw_products: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Raw product messages to the products table: one row per offer, text cleaned.
 
-    Text is cleaned after the best snapshot is chosen, so only the kept rows pay for it.
+    `columns` limits the output to the products columns a query needs (the offer key is
+    always kept). The best-snapshot aggregate then carries only the fields those columns
+    come from, so a sales report does not shuffle descriptions and specifications. Text is
+    cleaned after the best snapshot is chosen, so only the kept rows pay for it.
     """
-    best = best_snapshots(keyed_snapshots(raw_products), _PRODUCT_PAYLOAD)
-    top = F.get(F.col("breadcrumbs"), 0)
-    seller = F.col("current_seller")
-    return best.select(
-        "id", "master_id", "sku", "price", "list_price", "original_price", "discount",
-        "discount_rate", "rating_average", "review_count", "productset_group_name",
-        "all_time_quantity_sold", "name", "short_description",
-        clean_text("name").alias("clean_name"),
-        clean_text("description").alias("clean_description"),
-        spec_text("specifications").alias("clean_specifications"),
-        top["name"].alias("category_name"),
-        to_id(top["category_id"]).alias("category_id"),
-        "seller_id",
-        seller["name"].alias("seller_name"),
-        to_id(seller["store_id"]).alias("seller_store_id"),
-        "spid",
-    )
+    wanted = [c for c in schemas.column_names(schemas.PRODUCTS)
+              if columns is None or c in columns or c in OFFER_KEY]
+    payload = []
+    for c in wanted:
+        for src in PRODUCT_SOURCES.get(c, [c]):
+            if src not in OFFER_KEY and src not in payload:
+                payload.append(src)
+    best = best_snapshots(keyed_snapshots(raw_products), payload)
+    derived = _product_columns()
+    return best.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in wanted])
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:

@@ -34,8 +34,16 @@ REVIEW_SIDE = [
 ]
 
 
-def _pick(alias: str, spec: list[tuple[str, str | None]]):
-    return [F.col(f"{alias}.{src}").alias(dst or src) for src, dst in spec]
+def _pick(alias: str, spec: list[tuple[str, str | None]], available: list[str]):
+    """The columns of `spec` present in the input, renamed; absent ones are left out, so a
+    caller that built a narrow input gets a narrow output."""
+    return [F.col(f"{alias}.{src}").alias(dst or src) for src, dst in spec if src in available]
+
+
+def product_side_columns(product_shop_columns: list[str]) -> list[str]:
+    """The products columns that the given product_shop columns come from, plus the key."""
+    wanted = [src for src, dst in PRODUCT_SIDE if (dst or src) in product_shop_columns]
+    return wanted + (["seller_id"] if "seller_id" not in wanted else [])
 
 
 def product_shop(products: DataFrame, shops: DataFrame) -> DataFrame:
@@ -46,7 +54,8 @@ def product_shop(products: DataFrame, shops: DataFrame) -> DataFrame:
     """
     p, s = products.alias("p"), shops.alias("s")
     joined = p.join(s, F.col("p.seller_id") == F.col("s.id"), "inner")
-    return joined.select(*_pick("p", PRODUCT_SIDE), *_pick("s", SHOP_SIDE))
+    return joined.select(*_pick("p", PRODUCT_SIDE, products.columns),
+                         *_pick("s", SHOP_SIDE, shops.columns))
 
 
 def review_facts(product_shop_df: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -58,4 +67,4 @@ def review_facts(product_shop_df: DataFrame, reviews: DataFrame) -> DataFrame:
     cond = (F.col("r.product_id") == F.col("ps.p_id")) & (F.col("r.seller_id") == F.col("ps.seller_id"))
     joined = ps.join(r, cond, "inner")
     return joined.select(*[F.col(f"ps.{c}") for c in product_shop_df.columns],
-                         *_pick("r", REVIEW_SIDE))
+                         *_pick("r", REVIEW_SIDE, reviews.columns))

@@ -46,27 +46,31 @@ def best_offer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_category(build_product_shop(spark, data_dir))
+    return reports.revenue_by_category(build_product_shop(
+        spark, data_dir, ["category_name", "all_time_quantity_sold", "price"]))
 
 
 def best_sellers(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
-    return reports.best_sellers(build_product_shop(spark, data_dir), k)
+    return reports.best_sellers(build_product_shop(spark, data_dir, ["p_name", "all_time_quantity_sold"]), k)
 
 
 def category_price_ranking(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
-    return reports.category_price_ranking(build_product_shop(spark, data_dir), k)
+    return reports.category_price_ranking(build_product_shop(
+        spark, data_dir, ["category_name", "price", "all_time_quantity_sold"]), k)
 
 
 def price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_by_category(build_review_facts(spark, data_dir))
+    return reports.price_by_category(build_review_facts(spark, data_dir, ["category_id", "price"]))
 
 
 def rows_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rows_by_category(build_review_facts(spark, data_dir))
+    return reports.rows_by_category(build_review_facts(spark, data_dir, ["category_id"]))
 
 
 def total_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_units(build_products(spark, data_dir), build_product_shop(spark, data_dir))
+    units = ["all_time_quantity_sold"]
+    return reports.total_units(build_products(spark, data_dir, units),
+                               build_product_shop(spark, data_dir, units))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_categories(build_review_facts(spark, data_dir))
+    return reports.distinct_categories(build_review_facts(spark, data_dir, ["category_id"]))
 
 
 def offers_named(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -93,7 +97,7 @@ def offers_named(spark: SparkSession, data_dir: str, name: str | None = None) ->
     The default name is looked up with a one-row subquery (a join to the distinct names of
     that product id), so no value passes through the driver.
     """
-    products = build_products(spark, data_dir)
+    products = build_products(spark, data_dir, ["name", "all_time_quantity_sold", "seller_name"])
     if name is not None:
         return reports.offers_named(products, name)
     names = products.filter(products.id == LOOKUP_PRODUCT_ID).select("name").distinct()
@@ -102,19 +106,19 @@ def offers_named(spark: SparkSession, data_dir: str, name: str | None = None) ->
 
 
 def price_above(spark: SparkSession, data_dir: str, threshold: int = 100000) -> DataFrame:
-    return reports.price_above(build_review_facts(spark, data_dir), threshold)
+    return reports.price_above(build_review_facts(spark, data_dir, ["category_id", "price"]), threshold)
 
 
 def category_slice(spark: SparkSession, data_dir: str, value: int = 1975) -> DataFrame:
-    return reports.category_slice(build_review_facts(spark, data_dir), value)
+    return reports.category_slice(build_review_facts(spark, data_dir, ["category_id"]), value)
 
 
 def price_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_column_scan(build_review_facts(spark, data_dir))
+    return reports.price_column_scan(build_review_facts(spark, data_dir, ["price"]))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return reports.preview_rows(build_review_facts(spark, data_dir), n)
+    return reports.preview_rows(build_review_facts(spark, data_dir, ["category_id", "price"]), n)
 
 
 def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,15 +126,16 @@ def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_sentiment_mix(build_review_facts(spark, data_dir))
+    return reports.category_sentiment_mix(build_review_facts(spark, data_dir, ["category_id"]))
 
 
 def shop_sales_ranking(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return reports.shop_sales_ranking(build_product_shop(spark, data_dir), k)
+    return reports.shop_sales_ranking(build_product_shop(
+        spark, data_dir, ["all_time_quantity_sold", "price"]), k)
 
 
 def review_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_counts_by_product(build_review_facts(spark, data_dir))
+    return reports.review_counts_by_product(build_review_facts(spark, data_dir, []))
 
 
 def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +148,14 @@ def shops_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewing customers per category (within 5% with high probability)."""
-    return sketches.approx_distinct(build_review_facts(spark, data_dir), "category_id",
+    return sketches.approx_distinct(build_review_facts(spark, data_dir, ["category_id"]), "category_id",
                                     "customer_id", "reviewers")
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of offer prices per category."""
-    return sketches.approx_quantiles(build_products(spark, data_dir), "category_id", "price")
+    return sketches.approx_quantiles(build_products(spark, data_dir, ["category_id", "price"]),
+                                     "category_id", "price")
 
 
 def approx_top_bigrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

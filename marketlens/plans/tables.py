@@ -26,8 +26,9 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_products(raw_table(spark, data_dir, "product_messages"))
+def build_products(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The products table; `columns` narrows it to what a query reads."""
+    return clean.clean_products(raw_table(spark, data_dir, "product_messages"), columns)
 
 
 def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +39,21 @@ def build_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_shops(raw_table(spark, data_dir, "shop_messages"))
 
 
-def build_product_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    return joins.product_shop(build_products(spark, data_dir), build_shops(spark, data_dir))
+def build_product_shop(spark: SparkSession, data_dir: str,
+                       columns: list[str] | None = None) -> DataFrame:
+    """product_shop; `columns` (product_shop names) narrows the product side to what a query
+    reads, so the offer aggregate carries no unused text."""
+    product_cols = None if columns is None else joins.product_side_columns(columns)
+    return joins.product_shop(build_products(spark, data_dir, product_cols),
+                              build_shops(spark, data_dir))
 
 
-def build_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return joins.review_facts(build_product_shop(spark, data_dir), build_reviews(spark, data_dir))
+def build_review_facts(spark: SparkSession, data_dir: str,
+                       columns: list[str] | None = None) -> DataFrame:
+    """review_facts; `columns` narrows the product side as in `build_product_shop`."""
+    ps_cols = None if columns is None else list(dict.fromkeys(list(columns) + ["p_id", "seller_id"]))
+    return joins.review_facts(build_product_shop(spark, data_dir, ps_cols),
+                              build_reviews(spark, data_dir))
 
 
 def build_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
