@@ -98,7 +98,7 @@ def clean_products(raw_products: DataFrame, columns: list[str] | None = None) ->
         for src in PRODUCT_SOURCES.get(c, [c]):
             if src not in OFFER_KEY and src not in payload:
                 payload.append(src)
-    best = best_snapshots(keyed_snapshots(raw_products), payload)
+    best = best_snapshots(keyed_snapshots(raw_products), payload or ["spid"])
     derived = _product_columns()
     return best.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in wanted])
 
@@ -108,30 +108,52 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.select("value").distinct()
 
 
-def clean_reviews(raw_reviews: DataFrame, distinct: bool = True) -> DataFrame:
+def message_digest(value: Column) -> Column:
+    """SHA-256 of the message text as 32 bytes: equal digests mean byte-identical messages."""
+    return F.unhex(F.sha2(value, 256))
+
+
+def _review_columns() -> dict[str, Column]:
+    created_by, timeline = F.col("created_by"), F.col("timeline")
+    return {
+        "id": F.col("id"),
+        "content": F.col("content"),
+        "clean_content": clean_text("content"),
+        "thank_count": F.col("thank_count"),
+        "customer_id": F.col("customer_id"),
+        "rating": F.col("rating"),
+        "spid": F.col("spid"),
+        "seller_id": to_id(F.col("seller")["id"]),
+        "product_id": F.col("product_id"),
+        "customer_full_name": created_by["full_name"],
+        "purchased_at": created_by["purchased_at"],
+        "date_purchased_at": epoch_day_text(created_by["purchased_at"]),
+        "review_created_date": timeline["review_created_date"],
+        "delivery_date": timeline["delivery_date"],
+        "review_after_delivery": days_between(timeline["review_created_date"],
+                                              timeline["delivery_date"]),
+        "sentiment": rating_sentiment("rating"),
+        "label": rating_label("rating"),
+    }
+
+
+def clean_reviews(raw_reviews: DataFrame, distinct: bool = True,
+                  columns: list[str] | None = None) -> DataFrame:
     """Raw review messages to the reviews table.
 
-    Byte-identical repeats are dropped first; two different messages of one review id stay
-    two rows. Dates are computed in UTC with day arithmetic.
+    Byte-identical repeats are dropped: rows are made distinct on (digest of the message,
+    output columns), which is the same as distinct messages since every column is a function
+    of the message, but the shuffle carries a 32-byte digest and only the `columns` a query
+    asks for instead of the raw text. Two different messages of one review id stay two rows.
+    Dates are computed in UTC with day arithmetic.
     """
-    source = distinct_messages(raw_reviews) if distinct else raw_reviews.select("value")
-    d = decode_reviews(source)
-    created_by, timeline = F.col("created_by"), F.col("timeline")
-    return d.select(
-        "id", "content", clean_text("content").alias("clean_content"), "thank_count",
-        "customer_id", "rating", "spid",
-        to_id(F.col("seller")["id"]).alias("seller_id"),
-        "product_id",
-        created_by["full_name"].alias("customer_full_name"),
-        created_by["purchased_at"].alias("purchased_at"),
-        epoch_day_text(created_by["purchased_at"]).alias("date_purchased_at"),
-        timeline["review_created_date"].alias("review_created_date"),
-        timeline["delivery_date"].alias("delivery_date"),
-        days_between(timeline["review_created_date"], timeline["delivery_date"])
-        .alias("review_after_delivery"),
-        rating_sentiment("rating").alias("sentiment"),
-        rating_label("rating").alias("label"),
-    )
+    exprs = _review_columns()
+    wanted = [c for c in exprs if columns is None or c in columns]
+    digest = [message_digest(F.col("value")).alias("_digest")] if distinct else []
+    source = raw_reviews.select("value")
+    d = decode_reviews(source, keep=["value"] if distinct else None)
+    rows = d.select(*digest, *[exprs[c].alias(c) for c in wanted])
+    return rows.distinct().drop("_digest") if distinct else rows
 
 
 def clean_shops(raw_shops: DataFrame) -> DataFrame:

@@ -46,6 +46,12 @@ def product_side_columns(product_shop_columns: list[str]) -> list[str]:
     return wanted + (["seller_id"] if "seller_id" not in wanted else [])
 
 
+def review_side_columns(review_facts_columns: list[str]) -> list[str]:
+    """The reviews columns that the given review_facts columns come from, plus the keys."""
+    wanted = [src for src, dst in REVIEW_SIDE if (dst or src) in review_facts_columns]
+    return wanted + [k for k in ("product_id", "seller_id") if k not in wanted]
+
+
 def product_shop(products: DataFrame, shops: DataFrame) -> DataFrame:
     """Offers joined to their shops on seller id (28 columns).
 

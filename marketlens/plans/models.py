@@ -171,7 +171,7 @@ def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_sentiment_scoring(spark: SparkSession, data_dir: str, method: str = "lr",
                             weighted: bool = True) -> DataFrame:
     """Score every review with clean text: class and class name per review."""
-    reviews = build_reviews(spark, data_dir).filter(F.col("clean_content").isNotNull()) \
+    reviews = build_reviews(spark, data_dir, ["id", "clean_content"]).filter(F.col("clean_content").isNotNull()) \
         .select("id", "clean_content")
     rows = corpus.with_row_id(reviews)
     if method == "rule_based":

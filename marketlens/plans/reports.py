@@ -78,11 +78,11 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_messages": raw_table(spark, data_dir, "product_messages"),
         "review_messages": raw_table(spark, data_dir, "review_messages"),
         "shop_messages": raw_table(spark, data_dir, "shop_messages"),
-        "products": build_products(spark, data_dir),
-        "reviews": build_reviews(spark, data_dir),
+        "products": build_products(spark, data_dir, []),
+        "reviews": build_reviews(spark, data_dir, []),
         "shops": build_shops(spark, data_dir),
-        "product_shop": build_product_shop(spark, data_dir),
-        "review_facts": build_review_facts(spark, data_dir),
+        "product_shop": build_product_shop(spark, data_dir, []),
+        "review_facts": build_review_facts(spark, data_dir, []),
     }
     return reports.table_counts(tables)
 
@@ -106,11 +106,13 @@ def offers_named(spark: SparkSession, data_dir: str, name: str | None = None) ->
 
 
 def price_above(spark: SparkSession, data_dir: str, threshold: int = 100000) -> DataFrame:
-    return reports.price_above(build_review_facts(spark, data_dir, ["category_id", "price"]), threshold)
+    return reports.price_above(
+        build_review_facts(spark, data_dir, ["c_id", "category_id", "price"]), threshold)
 
 
 def category_slice(spark: SparkSession, data_dir: str, value: int = 1975) -> DataFrame:
-    return reports.category_slice(build_review_facts(spark, data_dir, ["category_id"]), value)
+    return reports.category_slice(
+        build_review_facts(spark, data_dir, ["c_id", "category_id", "rating"]), value)
 
 
 def price_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,8 @@ def price_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return reports.preview_rows(build_review_facts(spark, data_dir, ["category_id", "price"]), n)
+    return reports.preview_rows(
+        build_review_facts(spark, data_dir, ["c_id", "category_id", "price"]), n)
 
 
 def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +129,7 @@ def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_sentiment_mix(build_review_facts(spark, data_dir, ["category_id"]))
+    return reports.category_sentiment_mix(build_review_facts(spark, data_dir, ["category_id", "sentiment"]))
 
 
 def shop_sales_ranking(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -135,7 +138,7 @@ def shop_sales_ranking(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 
 def review_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_counts_by_product(build_review_facts(spark, data_dir, []))
+    return reports.review_counts_by_product(build_review_facts(spark, data_dir, ["rating", "label"]))
 
 
 def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +151,8 @@ def shops_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewing customers per category (within 5% with high probability)."""
-    return sketches.approx_distinct(build_review_facts(spark, data_dir, ["category_id"]), "category_id",
+    return sketches.approx_distinct(build_review_facts(spark, data_dir, ["category_id", "customer_id"]),
+                                    "category_id",
                                     "customer_id", "reviewers")
 
 

@@ -16,7 +16,7 @@ from marketlens.sources.tables import write_table
 # Inputs -----------------------------------------------------------------------------------
 
 def corpus_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.labelled_corpus(build_reviews(spark, data_dir))
+    return corpus.labelled_corpus(build_reviews(spark, data_dir, ["clean_content", "rating"]))
 
 
 def test_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Corpus queries ---------------------------------------------------------------------------
 
 def non_blank_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.non_blank(build_reviews(spark, data_dir)).select("id", "clean_content", "rating")
+    reviews = build_reviews(spark, data_dir, ["id", "clean_content", "rating"])
+    return corpus.non_blank(reviews).select("id", "clean_content", "rating")
 
 
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def lexicon_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-text 1-, 2- and 3-gram counts per label, written sorted by count per label and n."""
-    counts = ngrams.raw_ngram_counts(build_reviews(spark, data_dir))
+    counts = ngrams.raw_ngram_counts(build_reviews(spark, data_dir, ["content", "label"]))
     path = workspace.path(spark, data_dir, "tables", "raw_ngram_counts")
     (counts.repartition("label", "n").sortWithinPartitions("label", "n", F.col("count").desc(), "word")
      .write.mode("overwrite").partitionBy("label", "n").parquet(path))

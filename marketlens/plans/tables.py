@@ -31,8 +31,9 @@ def build_products(spark: SparkSession, data_dir: str, columns: list[str] | None
     return clean.clean_products(raw_table(spark, data_dir, "product_messages"), columns)
 
 
-def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_reviews(raw_table(spark, data_dir, "review_messages"))
+def build_reviews(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The reviews table; `columns` narrows it to what a query reads."""
+    return clean.clean_reviews(raw_table(spark, data_dir, "review_messages"), columns=columns)
 
 
 def build_shops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +51,15 @@ def build_product_shop(spark: SparkSession, data_dir: str,
 
 def build_review_facts(spark: SparkSession, data_dir: str,
                        columns: list[str] | None = None) -> DataFrame:
-    """review_facts; `columns` narrows the product side as in `build_product_shop`."""
+    """review_facts; `columns` (review_facts names) narrows both sides to what a query reads."""
     ps_cols = None if columns is None else list(dict.fromkeys(list(columns) + ["p_id", "seller_id"]))
+    r_cols = None if columns is None else joins.review_side_columns(columns)
     return joins.review_facts(build_product_shop(spark, data_dir, ps_cols),
-                              build_reviews(spark, data_dir))
+                              build_reviews(spark, data_dir, r_cols))
 
 
 def build_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ngrams.bigram_counts(build_reviews(spark, data_dir))
+    return ngrams.bigram_counts(build_reviews(spark, data_dir, ["sentiment", "clean_content"]))
 
 
 def _read_back(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -89,7 +91,7 @@ def clean_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join products to shops, report the input counts, and write product_shop by category."""
     products, shops = build_products(spark, data_dir), build_shops(spark, data_dir)
-    reviews = build_reviews(spark, data_dir)
+    reviews = build_reviews(spark, data_dir, [])
     counts = reports.table_counts({"products": products, "shops": shops, "reviews": reviews})
     for row in counts.collect():
         log.info("rows in %s: %d", row["table_name"], row["row_count"])
