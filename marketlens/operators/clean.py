@@ -137,23 +137,32 @@ def _review_columns() -> dict[str, Column]:
     }
 
 
+TEXT_COLUMNS = ("content", "clean_content")
+
+
 def clean_reviews(raw_reviews: DataFrame, distinct: bool = True,
                   columns: list[str] | None = None) -> DataFrame:
     """Raw review messages to the reviews table.
 
-    Byte-identical repeats are dropped: rows are made distinct on (digest of the message,
-    output columns), which is the same as distinct messages since every column is a function
-    of the message, but the shuffle carries a 32-byte digest and only the `columns` a query
-    asks for instead of the raw text. Two different messages of one review id stay two rows.
-    Dates are computed in UTC with day arithmetic.
+    Byte-identical repeats are dropped. When the review text is wanted, the distinct raw
+    messages are shuffled and decoded afterwards (the text has to travel anyway, and cleaning
+    runs once per distinct message). When only ids, ratings and dates are wanted, rows are
+    made distinct on (SHA-256 digest of the message, those columns) instead, the same thing
+    since every column is a function of the message, so the shuffle carries 32 bytes and a
+    few ids per review rather than its text. Two different messages of one review id stay
+    two rows. Dates are computed in UTC with day arithmetic.
     """
     exprs = _review_columns()
     wanted = [c for c in exprs if columns is None or c in columns]
-    digest = [message_digest(F.col("value")).alias("_digest")] if distinct else []
     source = raw_reviews.select("value")
-    d = decode_reviews(source, keep=["value"] if distinct else None)
-    rows = d.select(*digest, *[exprs[c].alias(c) for c in wanted])
-    return rows.distinct().drop("_digest") if distinct else rows
+    needs_text = any(c in TEXT_COLUMNS for c in wanted)
+    if not distinct or needs_text:
+        messages = distinct_messages(source) if distinct else source
+        return decode_reviews(messages).select(*[exprs[c].alias(c) for c in wanted])
+    d = decode_reviews(source, keep=["value"])
+    rows = d.select(message_digest(F.col("value")).alias("_digest"),
+                    *[exprs[c].alias(c) for c in wanted])
+    return rows.distinct().drop("_digest")
 
 
 def clean_shops(raw_shops: DataFrame) -> DataFrame:

@@ -166,3 +166,19 @@ def review_counts_by_product(review_facts: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(F.col("label") == 2), F.count("label"))
         .cast("double").alias("positive_share"),
     )
+
+
+def review_delay_by_category(review_facts: DataFrame) -> DataFrame:
+    """How long after delivery reviews are written, per category.
+
+    reviews = rows; dated = rows with a known delay; avg_delay_days and max_delay_days over
+    the known delays; before_delivery_share = share of dated rows written before delivery.
+    """
+    delay = F.col("review_after_delivery")
+    return review_facts.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(delay).alias("dated"),
+        F.avg(delay).cast("double").alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+        F.try_divide(F.count_if(delay < 0), F.count(delay)).cast("double").alias("before_delivery_share"),
+    )

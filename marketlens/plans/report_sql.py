@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the clean tables and reports, used to test the Spark jobs.
 
 The statements read the landed tables registered as views under their own names
-(`product_messages`, `review_messages`, `shop_messages`) and restate each contract
+(`product_messages`, `review_messages`, `shop_messages`) and restate each query
 independently of the Spark code: JSON fields are typed by their JSON type, NULL ordering is
 spelled out, and money is summed as HUGEINT so nothing wraps.
 """
@@ -262,3 +262,15 @@ ids AS (
 )
 SELECT DISTINCT TRY_CAST(sid AS BIGINT) AS seller_id FROM ids
 WHERE TRY_CAST(sid AS BIGINT) IS NOT NULL AND regexp_full_match(trim(sid), '[+-]?[0-9]+')"""
+
+REVIEW_DELAY_BY_CATEGORY_SQL = f"""WITH {REVIEW_FACTS_SQL}
+SELECT category_id, COUNT(*) AS reviews, COUNT(review_after_delivery) AS dated,
+  AVG(review_after_delivery) AS avg_delay_days, MAX(review_after_delivery) AS max_delay_days,
+  CAST(COUNT(*) FILTER (WHERE review_after_delivery < 0) AS DOUBLE)
+    / NULLIF(COUNT(review_after_delivery), 0) AS before_delivery_share
+FROM review_facts GROUP BY category_id"""
+
+UNIGRAM_COUNTS_SQL = f"""WITH {REVIEWS_SQL}
+SELECT sentiment, word, COUNT(*) AS count FROM (
+  SELECT sentiment, unnest(string_split(clean_content, ' ')) AS word FROM reviews
+  WHERE clean_content IS NOT NULL) GROUP BY sentiment, word"""

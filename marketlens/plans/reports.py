@@ -165,3 +165,16 @@ def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> Da
 def approx_top_bigrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent bigrams over all clean review text, all sentiments together."""
     return sketches.top_words(build_bigram_counts(spark, data_dir), k)
+
+
+def review_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from delivery to review per category, with the share written before delivery."""
+    return reports.review_delay_by_category(
+        build_review_facts(spark, data_dir, ["category_id", "review_after_delivery"]))
+
+
+def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-word counts of clean review text per sentiment, beside the bigram counts."""
+    from marketlens.operators import ngrams
+    reviews = build_reviews(spark, data_dir, ["sentiment", "clean_content"])
+    return ngrams.ngram_counts(reviews, 1, "sentiment").select("sentiment", "word", "count")
