@@ -37,7 +37,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts per train and test row over the training vocabulary."""
     rows, vocab = _featurised_rows(spark, data_dir)
     terms = models.term_rows(rows, vocab)
-    return terms.join(rows.select(corpus.ROW_ID, *ROW_COLUMNS), corpus.ROW_ID) \
+    return terms.join(rows.select(corpus.ROW_ID, *ROW_COLUMNS), [corpus.ROW_ID, "split"]) \
         .select(*ROW_COLUMNS, "term", "count")
 
 
