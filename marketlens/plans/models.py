@@ -66,11 +66,16 @@ def train_and_save(spark: SparkSession, data_dir: str) -> models.Bundle:
 
 
 def ensure_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
-    """Load the saved bundle for this input, training and saving it first if there is none."""
+    """Load the saved bundle for this input, training and saving it first if there is none
+    or if the saved one cannot be read (for example, written by an older layout)."""
+    path = bundle_path(spark, data_dir)
     try:
-        return models.load_bundle(spark, bundle_path(spark, data_dir))
+        return models.load_bundle(spark, path)
     except AnalysisException:
-        return train_and_save(spark, data_dir)
+        log.info("no model bundle at %s; training one", path)
+    except Exception as err:
+        log.warning("model bundle at %s unreadable (%s); training a new one", path, err)
+    return train_and_save(spark, data_dir)
 
 
 def filtered_test(spark: SparkSession, data_dir: str, bundle: models.Bundle) -> DataFrame:

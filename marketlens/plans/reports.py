@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import clean, reports, sketches
+from marketlens.operators import clean, ngrams, reports, sketches
 from marketlens.operators.decode import decode_products, decode_reviews, decode_shops
 from marketlens.functions.text import clean_text, spec_text
 from marketlens.plans.tables import (
@@ -175,6 +175,5 @@ def review_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-word counts of clean review text per sentiment, beside the bigram counts."""
-    from marketlens.operators import ngrams
     reviews = build_reviews(spark, data_dir, ["sentiment", "clean_content"])
     return ngrams.ngram_counts(reviews, 1, "sentiment").select("sentiment", "word", "count")

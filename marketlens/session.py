@@ -27,10 +27,13 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
 
 def build(master: str | None = None, app_name: str = "marketlens",
           extra: dict[str, str] | None = None) -> SparkSession:
-    """Build (or get) a session with the recommended settings plus `extra`."""
+    """Build (or get) a session with the recommended settings plus `extra`.
+
+    The web UI is off unless `extra` turns it on: batch jobs open no port of their own.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()

@@ -19,14 +19,17 @@ class WorkspaceNotSet(RuntimeError):
 
 
 def root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from the running context or its configuration.
+    """The shared folder for job outputs.
 
-    In local mode with no folder set, a new temporary folder is set as the checkpoint folder;
-    on a cluster an unset folder is an error, since executors need shared storage.
+    It is the folder the cluster names in `spark.checkpoint.dir`, so tables and model
+    bundles written by one application are found by the next. If only the running context
+    has a checkpoint folder (set with `setCheckpointDir`), that is used. In local mode with
+    neither, a new temporary folder becomes the checkpoint folder for this application; on a
+    cluster that is an error, since executors need shared storage.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise WorkspaceNotSet(
