@@ -28,3 +28,32 @@ def test_filter_and_columns_reach_the_scan(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(category_id" in s and "(category_id" in s
     one = plan(reports.price_column_scan(table))
     assert "ReadSchema: struct<price:bigint>" in one
+
+
+def test_best_snapshot_is_an_aggregate_not_a_window(spark, sf001):
+    p = plan(report_queries.build_products(spark, sf001))
+    assert "Window" not in p
+    assert "SortAggregate" in p or "HashAggregate" in p
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
+    p = plan(sentiment.top_bigrams_per_sentiment(spark, sf001))
+    assert "WindowGroupLimit" in p
+
+
+def test_narrow_report_does_not_carry_text(spark, sf001):
+    df = report_queries.revenue_by_category(spark, sf001)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "clean_description" not in optimized and "specifications#" not in optimized
+
+
+def test_sweep_writes_exactly_n_files(spark, sf001):
+    import glob
+    import os
+    from marketlens import workspace
+    from marketlens.plans import storage
+    storage.file_count_sweep(spark, sf001).collect()
+    base = workspace.path(spark, sf001, "benchmark", "file_count")
+    for n in storage.SWEEP_FILE_COUNTS:
+        files = glob.glob(os.path.join(base.replace("file:", ""), f"files={n}", "part-*"))
+        assert len(files) == n
