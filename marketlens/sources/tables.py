@@ -8,6 +8,7 @@ from '', edge spaces are kept, and multi-line values are read back whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("parquet", "csv", "json", "orc")
@@ -85,3 +86,39 @@ def table_schema_with_partition_last(schema: T.StructType, partition_col: str) -
     fields = [f for f in schema.fields if f.name != partition_col]
     part = [f for f in schema.fields if f.name == partition_col]
     return T.StructType(fields + part)
+
+
+HOLDOUT_CSV_SCHEMA = "review_id bigint, content string, rating int, true_label int"
+
+
+def read_holdout_csv(spark: SparkSession, path: str, schema: str = HOLDOUT_CSV_SCHEMA) -> DataFrame:
+    """Hand-labelled reviews kept as CSV with a header: typed on read, multi-line texts whole."""
+    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
+            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+
+
+def read_word_lists(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:
+    """Two word-list text files (one entry per line) as (list_name, word) rows.
+
+    A trailing carriage return is removed, so lists saved with CRLF line ends read the same;
+    nothing else is trimmed or case-folded, and empty lines are skipped.
+    """
+    parts = []
+    for name, p in (("positive", positive_path), ("negative", negative_path)):
+        lines = spark.read.text(p).select(F.regexp_replace("value", "\r$", "").alias("word"))
+        parts.append(lines.filter(F.col("word") != "").select(F.lit(name).alias("list_name"), "word"))
+    return parts[0].unionByName(parts[1])
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose tables to ad-hoc `spark.sql` under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -92,3 +92,23 @@ def test_response_shapes(spark):
     assert [json.loads(x["message"])["id"] for x in responses.unwrap_reviews(r).orderBy("position").collect()] == [1, 2]
     assert [json.loads(x["message"]) for x in responses.unwrap_shops(r).collect()] == [{"id": 9, "name": "s"}]
     assert [x["response_id"] for x in responses.accept_products(r).collect()] == [7]
+
+
+def test_source_helpers(spark, scratch):
+    from marketlens.operators.lexicon import merged_lexicon
+    from marketlens.sources.tables import read_holdout_csv, read_word_lists, register_views, union_all
+    with open(f"{scratch}/pos.txt", "w", newline="") as f:
+        f.write("good\r\ngreat day\r\ngood\r\n")
+    with open(f"{scratch}/neg.txt", "w", newline="") as f:
+        f.write("bad\r\ngood\r\nBad\r\n")
+    lex = merged_lexicon(read_word_lists(spark, f"{scratch}/pos.txt", f"{scratch}/neg.txt"))
+    assert sorted((r[0], r[1]) for r in lex.collect()) == [
+        ("Bad", "negative"), ("bad", "negative"), ("good", "positive"), ("great day", "positive")]
+    # Made-up labelled reviews, one spanning two lines.
+    with open(f"{scratch}/holdout.csv", "w") as f:
+        f.write('review_id,content,rating,true_label\n1,"fine, ""really""\nok",5,2\n2,,,0\n')
+    rows = read_holdout_csv(spark, f"{scratch}/holdout.csv").orderBy("review_id").collect()
+    assert rows[0]["content"] == 'fine, "really"\nok' and rows[1]["rating"] is None
+    register_views({"lex": lex})
+    assert spark.sql("SELECT COUNT(*) FROM lex").first()[0] == 4
+    assert union_all([lex, lex]).count() == 8
