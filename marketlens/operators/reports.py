@@ -7,6 +7,8 @@ summed as DECIMAL(38, 0), which neither wraps nor overflows where a BIGINT sum w
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,17 +126,28 @@ BENCHMARK_CATEGORIES = (1975, 6000, 4384, 2549, 27498)
 
 
 def benchmark_sample(review_facts: DataFrame, categories=BENCHMARK_CATEGORIES,
-                     cap: int = 20000) -> DataFrame:
+                     cap: int = 20000, groups: int | None = None) -> DataFrame:
     """At most `cap` rows from each listed category, exactly min(cap, available).
 
-    Rows are chosen by a hash of their content. `row_number() <= cap` is planned with a
-    partial per-partition group limit, so each input partition ships at most `cap` rows of a
-    category to the final step.
+    Rows are taken in the order of a hash of their content, in two rounds of
+    `row_number() <= cap`: first per (category, group of input partitions), then per
+    category. Each round is planned with a per-partition group limit before its shuffle, so
+    with g groups over P partitions no task ranks more than about max(P / g, g) x cap rows,
+    however large a category is. The first `cap` of per-group firsts are the first `cap`
+    overall, so the result is the same as one ranking over the whole category.
     """
     cols = review_facts.columns
-    picked = review_facts.filter(F.col("category_id").isin(list(categories)))
-    w = Window.partitionBy("category_id").orderBy(F.xxhash64(*[F.col(c) for c in cols]))
-    return picked.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= cap).select(*cols)
+    spark = review_facts.sparkSession
+    if groups is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        groups = max(1, math.isqrt(partitions))
+    picked = (review_facts.filter(F.col("category_id").isin(list(categories)))
+              .withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+              .withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(groups))))
+    first = Window.partitionBy("category_id", "_g").orderBy("_h")
+    stage = picked.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= cap)
+    final = Window.partitionBy("category_id").orderBy("_h")
+    return stage.withColumn("_n", F.row_number().over(final)).filter(F.col("_n") <= cap).select(*cols)
 
 
 def category_sentiment_mix(review_facts: DataFrame) -> DataFrame:

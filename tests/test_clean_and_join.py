@@ -87,3 +87,20 @@ def test_joins(spark):
 def test_revenue_does_not_wrap(spark):
     ps = spark.createDataFrame([("A", 50000, 100000)], "category_name string, all_time_quantity_sold bigint, price bigint")
     assert reports.revenue_by_category(ps).first()["revenue_bn"] == 5.0
+
+
+def test_benchmark_sample_is_exact_per_category(spark):
+    # Made-up facts: category 1 has 50 rows, 30 of them identical copies; category 2 has 3.
+    rows = [(1, 7, "copy")] * 30 + [(1, i, f"r{i}") for i in range(20)] \
+        + [(2, i, "x") for i in range(3)] + [(3, 1, "other")]
+    df = spark.createDataFrame(rows, "category_id bigint, price bigint, t string").repartition(7)
+    for cap, groups in ((10, 3), (100, 2), (25, None)):
+        out = reports.benchmark_sample(df, categories=(1, 2), cap=cap, groups=groups)
+        got = {r[0]: r[1] for r in out.groupBy("category_id").count().collect()}
+        assert got == {1: min(cap, 50), 2: min(cap, 3)}
+        left = {}
+        for r in rows:
+            left[r] = left.get(r, 0) + 1
+        for r in out.collect():
+            left[tuple(r)] -= 1
+        assert min(left.values()) >= 0
