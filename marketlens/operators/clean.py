@@ -168,3 +168,17 @@ def clean_reviews(raw_reviews: DataFrame, distinct: bool = True,
 def clean_shops(raw_shops: DataFrame) -> DataFrame:
     """Raw shop messages to the shops table: decoded, not deduplicated, text untouched."""
     return decode_shops(raw_shops).select(*schemas.column_names(schemas.SHOPS))
+
+
+def latest_shops(raw_shops: DataFrame) -> DataFrame:
+    """One row per shop id: the capture published last (then the later offset).
+
+    A `max_by` aggregate, combined map-side, so a shop captured very often costs one row
+    per partition in the shuffle. Messages without an id (failed fetches) are left out.
+    """
+    d = decode_shops(raw_shops, keep=["published_at", "msg_offset"])
+    cols = [c for c in schemas.column_names(schemas.SHOPS) if c != "id"]
+    order = F.struct(F.col("published_at"), F.col("msg_offset"))
+    best = d.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_s"))
+    return best.select("id", *[F.col(f"_s.{c}").alias(c) for c in cols])

@@ -177,3 +177,8 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-word counts of clean review text per sentiment, beside the bigram counts."""
     reviews = build_reviews(spark, data_dir, ["sentiment", "clean_content"])
     return ngrams.ngram_counts(reviews, 1, "sentiment").select("sentiment", "word", "count")
+
+
+def shops_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop once, as last captured, so a shop fetched twice no longer doubles offers."""
+    return clean.latest_shops(raw_table(spark, data_dir, "shop_messages"))

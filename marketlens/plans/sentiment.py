@@ -3,6 +3,7 @@ word-list rule and its evaluation, over an input folder of landed tables."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,3 +208,17 @@ def raw_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bigrams_per_sentiment(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return ngrams.top_bigrams_per_sentiment(build_bigram_counts(spark, data_dir), k)
+
+
+def label_slice(spark: SparkSession, data_dir: str, label: int = 2, split: str = "train") -> DataFrame:
+    """Rows of one label from the label-partitioned train or test table, read through
+    partition pruning; the tables are written first if this input has none yet."""
+    path = workspace.path(spark, data_dir, "tables", f"sentiment_{split}")
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        sentiment_split_job(spark, data_dir)
+        table = spark.read.parquet(path)
+    cols = ["clean_content", "rating", "sentiment", "label"] + (
+        ["review_id", "true_label"] if split == "test" else [])
+    return table.filter(F.col("label") == F.lit(label)).select(*cols)

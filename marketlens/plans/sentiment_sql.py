@@ -191,6 +191,9 @@ SELECT 'rule_based' AS model, (SELECT n FROM total) AS support,
   SUM(f1 * support) / (SELECT n FROM total) AS f1
 FROM report_f1"""
 
+LABEL_SLICE_SQL = f"""WITH {SPLIT_SQL}
+SELECT clean_content, rating, sentiment, label FROM train WHERE label = 2"""
+
 # Bigram counts of clean review text per sentiment.
 BIGRAMS_SQL = f"""
 {REVIEWS_SQL},
