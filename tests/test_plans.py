@@ -57,3 +57,41 @@ def test_sweep_writes_exactly_n_files(spark, sf001):
     for n in storage.SWEEP_FILE_COUNTS:
         files = glob.glob(os.path.join(base.replace("file:", ""), f"files={n}", "part-*"))
         assert len(files) == n
+
+
+def test_hot_offer_join_is_split_across_tasks(spark):
+    from pyspark.sql import functions as F
+    from marketlens.operators import joins
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up offers and reviews: offer (1, 1) holds most of the reviews.
+        ps = spark.range(50).select(F.col("id").alias("p_id"), F.lit(1).cast("bigint").alias("seller_id"),
+                                    (F.col("id") * 1000).alias("price"))
+        hot = spark.range(20000).select(F.lit(1).cast("bigint").alias("product_id"),
+                                        F.lit(1).cast("bigint").alias("seller_id"),
+                                        F.col("id").alias("id"), F.lit("text").alias("content"))
+        cold = spark.range(2000).select((F.col("id") % 50).alias("product_id"),
+                                        F.lit(1).cast("bigint").alias("seller_id"),
+                                        F.col("id").alias("id"), F.lit("text").alias("content"))
+        facts = joins.review_facts(ps, hot.unionByName(cold))
+        assert len(facts.collect()) == 22000
+        final = facts._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in final
+        assert "SortMergeJoin(skew=true)" in final and "AQEShuffleRead skewed" in final
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
