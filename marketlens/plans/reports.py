@@ -20,60 +20,73 @@ LOOKUP_PRODUCT_ID = 7301455
 
 
 def decode_products_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product messages decoded to typed columns, one row per message."""
     return decode_products(raw_table(spark, data_dir, "product_messages"))
 
 
 def decode_reviews_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review messages decoded to typed columns, one row per message."""
     return decode_reviews(raw_table(spark, data_dir, "review_messages"))
 
 
 def decode_shops_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop messages decoded to twelve typed columns, one row per message."""
     return decode_shops(raw_table(spark, data_dir, "shop_messages"))
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review message's id, raw content and cleaned content."""
     d = decode_reviews(raw_table(spark, data_dir, "review_messages"))
     return d.select("id", "content", clean_text("content").alias("clean_content"))
 
 
 def product_spec_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product message's id and its flattened, cleaned specification text."""
     d = decode_products(raw_table(spark, data_dir, "product_messages"))
     return d.select("id", spec_text("specifications").alias("clean_specifications"))
 
 
 def best_offer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, the listing, units and price of its best-selling snapshot."""
     return clean.best_offer_snapshot(raw_table(spark, data_dir, "product_messages"))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue (units x price, in billions) per category name, highest first."""
     return reports.revenue_by_category(build_product_shop(
         spark, data_dir, ["category_name", "all_time_quantity_sold", "price"]))
 
 
 def best_sellers(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """The k product names with the most units sold, ranked."""
     return reports.best_sellers(build_product_shop(spark, data_dir, ["p_name", "all_time_quantity_sold"]), k)
 
 
 def category_price_ranking(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Ten times the summed price per category, ranked by revenue."""
     return reports.category_price_ranking(build_product_shop(
         spark, data_dir, ["category_name", "price", "all_time_quantity_sold"]), k)
 
 
 def price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of price per category over review_facts (the aggregate workload)."""
     return reports.price_by_category(build_review_facts(spark, data_dir, ["category_id", "price"]))
 
 
 def rows_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """review_facts rows per category."""
     return reports.rows_by_category(build_review_facts(spark, data_dir, ["category_id"]))
 
 
 def total_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold before and after the shop join."""
     units = ["all_time_quantity_sold"]
     return reports.total_units(build_products(spark, data_dir, units),
                                build_product_shop(spark, data_dir, units))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw, clean and joined tables in one result."""
     tables = {
         "product_messages": raw_table(spark, data_dir, "product_messages"),
         "review_messages": raw_table(spark, data_dir, "review_messages"),
@@ -88,6 +101,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct category ids of review_facts."""
     return reports.distinct_categories(build_review_facts(spark, data_dir, ["category_id"]))
 
 
@@ -106,46 +120,56 @@ def offers_named(spark: SparkSession, data_dir: str, name: str | None = None) ->
 
 
 def price_above(spark: SparkSession, data_dir: str, threshold: int = 100000) -> DataFrame:
+    """review_facts rows with price above the threshold (the filter workload)."""
     return reports.price_above(
         build_review_facts(spark, data_dir, ["c_id", "category_id", "price"]), threshold)
 
 
 def category_slice(spark: SparkSession, data_dir: str, value: int = 1975) -> DataFrame:
+    """review_facts rows of one category."""
     return reports.category_slice(
         build_review_facts(spark, data_dir, ["c_id", "category_id", "rating"]), value)
 
 
 def price_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price column of every review_facts row (the one-column read)."""
     return reports.price_column_scan(build_review_facts(spark, data_dir, ["price"]))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Any n review_facts rows."""
     return reports.preview_rows(
         build_review_facts(spark, data_dir, ["c_id", "category_id", "price"]), n)
 
 
 def benchmark_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20,000 review_facts rows from each benchmark category."""
     return reports.benchmark_sample(build_review_facts(spark, data_dir))
 
 
 def category_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and share per (category, sentiment)."""
     return reports.category_sentiment_mix(build_review_facts(spark, data_dir, ["category_id", "sentiment"]))
 
 
 def shop_sales_ranking(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k sellers with the highest sales value, ranked."""
     return reports.shop_sales_ranking(build_product_shop(
         spark, data_dir, ["all_time_quantity_sold", "price"]), k)
 
 
 def review_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review volume, mean rating and positive share per offer."""
     return reports.review_counts_by_product(build_review_facts(spark, data_dir, ["rating", "label"]))
 
 
 def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table, declared from the raw messages."""
     return build_reviews(spark, data_dir)
 
 
 def shops_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops table, declared from the raw messages."""
     return build_shops(spark, data_dir)
 
 

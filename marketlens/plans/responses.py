@@ -20,31 +20,38 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category slugs and ids from the stored category-list responses."""
     return responses.parse_categories(_responses(spark, data_dir))
 
 
 def listing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers found in stored listing pages."""
     return responses.listing_offers(_responses(spark, data_dir))
 
 
 def accept_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored product responses worth publishing."""
     return responses.accept_products(_responses(spark, data_dir))
 
 
 def discover_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One crawl round of offers named as other sellers and not yet fetched."""
     r = _responses(spark, data_dir)
     return responses.discover_offers(responses.accept_products(r), r)
 
 
 def review_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review pages still to fetch for each stored first page."""
     return responses.review_page_requests(_responses(spark, data_dir))
 
 
 def unwrap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review message per element of each stored review page."""
     return responses.unwrap_reviews(_responses(spark, data_dir))
 
 
 def unwrap_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop object of each successful stored shop fetch."""
     return responses.unwrap_shops(_responses(spark, data_dir))
 
 
@@ -57,10 +64,12 @@ def responses_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct integer seller ids named in product messages."""
     return responses.seller_ids(decode_products(raw_table(spark, data_dir, "product_messages")))
 
 
 def offer_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings grouped by the other-seller links that connect them."""
     decoded = decode_products(raw_table(spark, data_dir, "product_messages"))
     workspace.root(spark)
     return responses.connected_groups(responses.listing_nodes(decoded), responses.offer_links(decoded))

@@ -17,14 +17,17 @@ from marketlens.sources.tables import write_table
 # Inputs -----------------------------------------------------------------------------------
 
 def corpus_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled corpus of this input."""
     return corpus.labelled_corpus(build_reviews(spark, data_dir, ["clean_content", "rating"]))
 
 
 def test_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out test set of this input."""
     return corpus.holdout_set(raw_table(spark, data_dir, "holdout_reviews"))
 
 
 def train_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set of this input."""
     return corpus.training_set(corpus_of(spark, data_dir), test_of(spark, data_dir))
 
 
@@ -35,33 +38,40 @@ def test_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged word lists of this input."""
     return lexicon.merged_lexicon(raw_table(spark, data_dir, "lexicon_lines"))
 
 
 def scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the word-list rule, with evidence words."""
     return lexicon.lexicon_scores(test_with_ids(spark, data_dir), lexicon_of(spark, data_dir))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test rows in one table."""
     return corpus.split_table(train_of(spark, data_dir), test_of(spark, data_dir))
 
 
 # Corpus queries ---------------------------------------------------------------------------
 
 def non_blank_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose clean text is not blank."""
     reviews = build_reviews(spark, data_dir, ["id", "clean_content", "rating"])
     return corpus.non_blank(reviews).select("id", "clean_content", "rating")
 
 
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct labelled clean texts."""
     return corpus_of(spark, data_dir)
 
 
 def holdout_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-labelled test set."""
     return test_of(spark, data_dir)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus minus texts (with equal rating) held out for testing."""
     return train_of(spark, data_dir)
 
 
@@ -76,6 +86,7 @@ def sentiment_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each training token."""
     return corpus.word_counts(train_of(spark, data_dir))
 
 
@@ -110,21 +121,25 @@ def filtered_rows(spark: SparkSession, data_dir: str, min_count: int = 10) -> Da
 
 
 def drop_rare_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test texts with rare training words removed."""
     return filtered_rows(spark, data_dir).select(
         "split", "clean_content", "filtered_content", "rating", "label", "true_label")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per class and the weights balancing them against class 2."""
     return corpus.class_weights(train_of(spark, data_dir))
 
 
 def weighted_training_rows(spark: SparkSession, data_dir: str, w0: float = 5, w1: float = 5,
                            w2: float = 1) -> DataFrame:
+    """Training rows with a per-class weight."""
     return corpus.with_weights(train_of(spark, data_dir), w0, w1, w2) \
         .select("clean_content", "rating", "label", "weight")
 
 
 def oversampled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with minority classes repeated by their weights."""
     train = train_of(spark, data_dir)
     return corpus.oversample(train, corpus.class_weights(train))
 
@@ -132,14 +147,17 @@ def oversampled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # Word-list rule ---------------------------------------------------------------------------
 
 def merged_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment lexicon built from the word lists."""
     return lexicon_of(spark, data_dir)
 
 
 def lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-list rule predictions with hit counts, per test row."""
     return lexicon.lexicon_predictions(scored_test(spark, data_dir))
 
 
 def lexicon_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative lexicon words of each test row, in text order."""
     return lexicon.lexicon_evidence(scored_test(spark, data_dir))
 
 
@@ -151,14 +169,17 @@ def lexicon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the word-list rule on the test set."""
     return evaluation.confusion_counts(scored_test(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the word-list rule."""
     return evaluation.class_report(evaluation.confusion_counts(scored_test(spark, data_dir)))
 
 
 def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test rows the word-list rule gets right."""
     return evaluation.accuracy(scored_test(spark, data_dir))
 
 
@@ -207,6 +228,7 @@ def raw_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_bigrams_per_sentiment(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent bigrams per sentiment, ranked."""
     return ngrams.top_bigrams_per_sentiment(build_bigram_counts(spark, data_dir), k)
 
 
