@@ -281,6 +281,33 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY published_at DESC, m
 SELECT id, store_id, name, icon, url, store_level, is_official, is_followed, avg_rating_point,
   review_count, total_follower, days_since_joined FROM r WHERE rn = 1"""
 
+PRODUCT_SHOP_LATEST_SQL = f"""WITH {PRODUCTS_SQL},
+m AS (
+  SELECT published_at, msg_offset, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+    THEN value::JSON END AS j FROM shop_messages
+),
+s AS (
+  SELECT published_at, msg_offset, {_long('id')} AS id, {_long('store_id')} AS store_id,
+    {_text('name')} AS name, {_text('icon')} AS icon, {_text('url')} AS url,
+    {_text('store_level')} AS store_level, {_bool('is_official')} AS is_official,
+    {_bool('is_followed')} AS is_followed, {_double('avg_rating_point')} AS avg_rating_point,
+    {_long('review_count')} AS review_count, {_long('total_follower')} AS total_follower,
+    {_long('days_since_joined')} AS days_since_joined
+  FROM m
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY published_at DESC, msg_offset DESC) AS rn
+      FROM s WHERE id IS NOT NULL),
+shops AS (SELECT id, store_id, name, icon, url, store_level, is_official, is_followed, avg_rating_point,
+  review_count, total_follower, days_since_joined FROM r WHERE rn = 1)
+SELECT p.id AS p_id, p.master_id, p.price, p.list_price, p.original_price, p.discount,
+  p.discount_rate, p.productset_group_name, p.all_time_quantity_sold, p.name AS p_name,
+  p.short_description, p.clean_name AS p_clean_name, p.clean_description,
+  p.clean_specifications, p.category_name, p.category_id, p.seller_id, s.store_id,
+  s.name AS s_name, s.icon, s.url, s.is_official, s.store_level, s.is_followed,
+  s.avg_rating_point, s.review_count, s.total_follower, s.days_since_joined
+FROM products p JOIN shops s ON p.seller_id = s.id"""
+
+
 REVIEW_DELAY_BY_CATEGORY_SQL = f"""WITH {REVIEW_FACTS_SQL}
 SELECT category_id, COUNT(*) AS reviews, COUNT(review_after_delivery) AS dated,
   AVG(review_after_delivery) AS avg_delay_days, MAX(review_after_delivery) AS max_delay_days,

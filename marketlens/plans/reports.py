@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import clean, ngrams, reports, sketches
+from marketlens.operators import clean, joins, ngrams, reports, sketches
 from marketlens.operators.decode import decode_products, decode_reviews, decode_shops
 from marketlens.functions.text import clean_text, spec_text
 from marketlens.plans.tables import (
@@ -206,3 +206,10 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shops_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop once, as last captured, so a shop fetched twice no longer doubles offers."""
     return clean.latest_shops(raw_table(spark, data_dir, "shop_messages"))
+
+
+def product_shop_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers joined to each shop's latest capture, so every offer of a known shop appears
+    once however often its shop was fetched."""
+    return joins.product_shop(build_products(spark, data_dir),
+                              clean.latest_shops(raw_table(spark, data_dir, "shop_messages")))
