@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceNotSet(RuntimeError):
@@ -51,3 +52,17 @@ def dataset_key(data_dir: str) -> str:
 def path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path under the workspace for one input data set."""
     return posixpath.join(root(spark), "marketlens", dataset_key(data_dir), *parts)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write a table into a new folder of the workspace and read it back.
+
+    This cuts the lineage (a lost executor costs no recomputation before this point), fixes
+    row ids for good, and gives the planner the table's true size. Folders are named at
+    random, so runs never meet; they live in the shared checkpoint folder and are removed
+    with it.
+    """
+    spark = df.sparkSession
+    where = posixpath.join(root(spark), "marketlens", "stages", uuid.uuid4().hex)
+    df.write.parquet(where)
+    return spark.read.schema(df.schema).parquet(where)
