@@ -20,6 +20,7 @@ from marketlens import workspace
 from marketlens.llm.words import WORD
 
 REPEATS = 2
+SEED = 17
 
 
 def word_count(text: Column | str) -> Column:
@@ -27,6 +28,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def turn_of(seed: int) -> Column:
+    """A document's place in the shuffle, from its id and text."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def running_total(df: DataFrame, value: str, order: list[str], within: list[str], name: str) -> DataFrame:
     """Add the sum of `value` up to and with each row, in the given order, per `within` group.
 
@@ -80,16 +86,16 @@ def cycle_weights(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget_share: float = 1.5,
-        repeats: int = REPEATS, seed: int = 17) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies, taken): how often the mix takes each document.
+        repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
+    """(doc_id, source, size, source_size, target, copies, taken, turn): how often the mix takes each document.
 
     `docs` needs doc_id, source and text. A NULL text has size 0; texts without words are never
     taken and cost nothing. A NULL source is a source of its own. Repeated rows are mixed each
     on its own; the shuffle depends on doc_id and text only, so reruns agree. An empty table
-    gives an empty mix.
+    gives an empty mix. `turn` is the document's place in the shuffle (see `turn_of`).
     """
     sized = workspace.stage(docs.select("doc_id", "source", word_count("text").alias("size"),
-                                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_turn")))
+                                        turn_of(seed).alias("_turn")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = workspace.stage(source_targets(cycle_weights(sizes, weights), budget_share, repeats))
     totals = targets.agg(F.sum("source_size")).first()[0] or 0
@@ -106,5 +112,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), budget_share: flo
         for k in range(repeats)])
     return queued.select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, times).otherwise(0).alias("copies")
+        F.when(F.col("size") > 0, F.coalesce(times, F.lit(0))).otherwise(0).alias("copies"), F.col("_turn").alias("turn")
     ).withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def take(docs: DataFrame, **settings) -> DataFrame:
+    """The documents that the mix takes, with all their columns and `copies`, how often each is used.
+
+    Settings are those of `mix`. Equal rows are taken as one.
+    """
+    plan = mix(docs, **settings).where("copies > 0").groupBy(F.col("turn").alias("_of")).agg(F.max("copies").alias("copies"))
+    own = docs.drop("copies").withColumn("_turn", turn_of(settings.get("seed", SEED)))
+    return own.join(plan, F.col("_turn") == F.col("_of")).drop("_turn", "_of")

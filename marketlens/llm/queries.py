@@ -104,4 +104,4 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates."""
-    return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+    return shingle_join.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -42,7 +42,7 @@ def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     for b in batches:
         sets = [shingle_set(lower_words(t), length) for t in as_bytes(b.column("text"))]
         yield pa.RecordBatch.from_pydict({
-            "doc_id": b.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "doc_id": b.column("doc_id"), "text_hash": b.column("text_hash"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_key": pa.array([_key(s) if len(s) else None for s in sets], pa.int64())})
 
 
@@ -160,16 +160,16 @@ def _linked_sets(segments: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
+    """(doc_id, n_shingles, component_id, text_hash) for every row of `docs` (doc_id, text).
 
     Two texts are linked when their sets of `length`-word shingles have a Jaccard similarity of
     `percent` per cent or more; component_id is the smallest doc_id that links reach. Words are
     lower-cased (A-Z) and split at white space. A text of fewer words is one shingle. NULL texts
     and texts without words have no shingles and are linked with nothing. Repeated rows stay.
-    Rows without doc_id take part, but never name a group.
+    Rows without doc_id take part, but never name a group. text_hash is Spark's xxhash64 of the text.
     """
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = workspace.stage(narrow.mapInArrow(lambda it: _sets(it, length), "doc_id long, n_shingles long, set_key long"))
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    sets = workspace.stage(narrow.mapInArrow(lambda it: _sets(it, length), "doc_id long, text_hash long, n_shingles long, set_key long"))
     parts = max(32, -(-sets.count() // 8_000))
     segments = workspace.stage(
         narrow.mapInArrow(lambda it: _fragments(it, length, parts),
@@ -182,5 +182,23 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
              .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left"))
     smallest = (named.where("component is not null").groupBy("component").agg(F.min("least").alias("group_least")))
     named = named.join(smallest, "component", "left").select("set_key", "n_shingles", F.coalesce("group_least", "least").alias("component_id"))
-    linked = sets.where("set_key is not null").join(named, ["set_key", "n_shingles"]).select("doc_id", "n_shingles", "component_id")
-    return linked.unionByName(sets.where("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    linked = sets.where("set_key is not null").join(named, ["set_key", "n_shingles"]).select(
+        "doc_id", "n_shingles", "component_id", "text_hash")
+    return linked.unionByName(sets.where("set_key is null").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash"))
+
+
+def keep_one(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """`docs` with one document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows that share that id the text with the smallest hash stays, and of equal rows one.
+    Documents without shingles, and those without doc_id and partner, all stay.
+    """
+    groups = workspace.stage(near_duplicates(docs, length, percent).where("component_id is not null"))
+    first = (groups.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("first_hash")))
+    gone = (groups.join(first, "component_id")
+            .where(~F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("text_hash") != F.col("first_hash")))
+            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_hash")))
+    left = docs.withColumn("_hash", F.xxhash64("text")).join(
+        gone, F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_hash") == F.col("_gone_hash")), "left_anti")
+    return left.dropDuplicates(["doc_id", "_hash"]).drop("_hash")

@@ -64,7 +64,7 @@ def cells_by_nearness(a: np.ndarray, b: np.ndarray, held: np.ndarray, wanted: fl
     return out
 
 
-def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, visit_share: float = 0.75, id_column: str = "vec_id",
+def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, visit_share: float = 0.8, id_column: str = "vec_id",
             vector: str = "embedding", sample_rows: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products for every query row.
 
