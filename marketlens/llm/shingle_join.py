@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import workspace
@@ -108,30 +108,32 @@ def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFra
             .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b"))
 
 
-def _rare_places(segments: DataFrame, percent: int) -> DataFrame:
-    """Texts that can have a partner: (set_key, n, shared, rare), rare being their rare shingles.
+def _possible_partners(segments: DataFrame, percent: int) -> DataFrame:
+    """Texts that can have a partner: (set_key, n, shared, rare, segments).
 
     A set of n needs ceil(n * share) shingles in common with any partner. So of its shared ones,
-    sorted from rare to frequent, one of the first (shared - needed + 1) must be common.
+    sorted from rare to frequent, one of the first (shared - needed + 1) must be common: `rare`.
     """
     needed = F.ceil(F.col("n") * percent / 100)
-    pieces = F.collect_list(F.arrays_zip(F.col("texts"), F.col("shingles")))
-    texts = (segments.groupBy("set_key").agg(F.max("n").alias("n"), F.sum(F.size("shingles")).alias("shared"),
-                                             pieces.alias("pieces"))
-             .where(F.col("shared") >= needed)
-             .withColumn("rare", F.transform(F.slice(F.array_sort(F.flatten("pieces")), F.lit(1),
-                                                     (F.col("shared") - needed + 1).cast("int")), lambda x: x["shingles"])))
-    return workspace.stage(texts.select("set_key", "n", "shared", "rare"))
+    by_texts = F.flatten(F.transform("segments", lambda s: F.arrays_zip(s["texts"].alias("texts"), s["shingles"].alias("shingles"))))
+    count = (F.col("shared") - needed + 1).cast("int")
+    return workspace.stage(
+        segments.groupBy("set_key").agg(F.max("n").alias("n"), F.sum(F.size("shingles")).alias("shared"),
+                                        F.collect_list(F.struct("fragment", "shingles", "texts")).alias("segments"))
+        .where(F.col("shared") >= needed)
+        .select("set_key", "n", "shared",
+                F.transform(F.slice(F.array_sort(by_texts), F.lit(1), count), lambda x: x["shingles"]).alias("rare"),
+                F.transform("segments", lambda s: F.struct(s["fragment"], s["shingles"])).alias("segments")))
 
 
 def _linked_sets(segments: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all sets that reach the similarity with another, directly or not."""
-    texts = _rare_places(segments, percent)
-    alive = workspace.stage(segments.join(texts.select("set_key"), "set_key", "left_semi"))
-    around = texts.select("set_key", "n", "shared", "rare", F.posexplode("rare").alias("place", "shingle"))
-    middle = around.groupBy("shingle").agg(
+    texts = _possible_partners(segments, percent)
+    alive = texts.select("set_key", "n", F.inline("segments"))
+    around = texts.select("set_key", "n", "shared", F.posexplode("rare").alias("place", "shingle"))
+    middle = (around.groupBy("shingle").agg(
         F.max(F.struct(F.col("shared") / F.col("n"), "set_key", "n")).alias("hub"), F.count(F.lit(1)).alias("texts"))
-    middle = workspace.stage(middle.where("texts > 1").select("shingle", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n")))
+        .where("texts > 1").select("shingle", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n")))
     around = workspace.stage(around.join(middle, "shingle"))
     fits = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
     stars = (around.where((F.col("set_key") != F.col("hub")) & fits)
@@ -141,19 +143,23 @@ def _linked_sets(segments: DataFrame, percent: int) -> DataFrame:
     for key, name in (("set_key", "own_group"), ("hub", "hub_group")):
         of = groups.select(F.col("node").alias(key), F.col("component").alias(name))
         around = around.join(of, key, "left").withColumn(name, F.coalesce(name, key))
-    around = workspace.stage(around)
+    around = workspace.stage(around.drop("hub", "hub_n"))
     apart = around.where("own_group <> hub_group").select(
-        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("set_key", "n", "shared", "rare", "place", "own_group")])
-    # A pair is taken at its first common shingle only. Nothing before it is shared, which also
-    # bounds what the two can have in common.
-    most = F.least(F.col("shared") - F.col("place"), F.col("x_shared") - F.col("x_place"))
+        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("set_key", "n", "shared", "place", "own_group")])
+
+    def can_reach(most: Column) -> Column:
+        return most * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent
+
     other = ((F.col("own_group") != F.col("x_own_group"))
              & ((F.col("own_group") == F.col("hub_group")) | (F.col("set_key") < F.col("x_set_key")))
-             & (most * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent)
-             & (F.element_at(F.array_intersect("rare", "x_rare"), 1) == F.col("shingle")))
+             & (F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent) & can_reach(F.least("shared", "x_shared")))
+    # Nothing before the first common shingle is shared, which bounds what two texts can share.
     rest = (apart.join(around, "shingle").where(other)
-            .select(F.least("set_key", "x_set_key").alias("a"), F.greatest("set_key", "x_set_key").alias("b")).distinct())
-    more = workspace.stage(_overlapping(workspace.stage(rest), alive, percent))
+            .groupBy(F.col("set_key").alias("a"), F.col("x_set_key").alias("b"))
+            .agg(*[F.max(c).alias(c) for c in ("n", "x_n", "shared", "x_shared")],
+                 F.min("place").alias("place"), F.min("x_place").alias("x_place"))
+            .where(can_reach(F.least(F.col("shared") - F.col("place"), F.col("x_shared") - F.col("x_place")))).select("a", "b"))
+    more = workspace.stage(_overlapping(rest, alive, percent))
     if more.isEmpty():
         return groups
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
@@ -171,10 +177,10 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     sets = workspace.stage(narrow.mapInArrow(lambda it: _sets(it, length), "doc_id long, text_hash long, n_shingles long, set_key long"))
     parts = max(32, -(-sets.count() // 8_000))
-    segments = workspace.stage(
-        narrow.mapInArrow(lambda it: _fragments(it, length, parts),
-                          "fragment int, keys binary, sizes binary, lengths binary, shingles binary")
-        .groupBy("fragment").applyInArrow(_shared, "set_key long, fragment int, n long, shingles array<long>, texts array<int>"))
+    segments = (narrow.mapInArrow(lambda it: _fragments(it, length, parts),
+                                  "fragment int, keys binary, sizes binary, lengths binary, shingles binary")
+                .groupBy("fragment").applyInArrow(
+                    _shared, "set_key long, fragment int, n long, shingles array<long>, texts array<int>"))
     groups = _linked_sets(segments, percent)
     # One row per distinct set. It is grouped by key but joined on key and size, so Spark deals
     # both sides anew and adaptive execution can split a text that is copied very often.
