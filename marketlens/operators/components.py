@@ -47,13 +47,11 @@ def _renamed(df: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
 
 
 def _to_roots(hooks: DataFrame) -> DataFrame:
-    """Follow hooks until each points at a node that points at itself; paths halve each time."""
+    """Follow hooks until each points at a node that points at itself; each pass looks four ahead."""
     while True:
-        up = hooks.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-        moved = hooks.join(up, F.col("root") == F.col("_node"), "left").select(
-            "node", F.coalesce("_root", "root").alias("root"),
-            (F.coalesce("_root", "root") != F.col("root")).alias("moved"))
-        moved = workspace.stage(moved)
+        ahead = _renamed(hooks, "root", hooks)
+        moved = workspace.stage(_renamed(ahead.withColumn("_far", F.col("root")), "_far", ahead)
+                                .select("node", F.col("_far").alias("root"), (F.col("_far") != F.col("root")).alias("moved")))
         hooks = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return hooks
