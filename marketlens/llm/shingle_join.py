@@ -11,8 +11,9 @@ Pairs are needed only as far as they decide the groups:
 3. Two partners share one of their rarest shingles, at a place that `share` fixes. Around each such
    shingle every text is compared with the one that has least of its own; this joins most copies
    of one text without listing all pairs.
-4. Texts still apart from that one are compared with all texts around the shingle that are not in
-   their group yet. After this no two texts in different groups can reach `share`.
+4. Texts still apart from that one are compared with all others around it that are not in their
+   group yet. What both share with the middle bounds what they can share with each other, which
+   settles most of these pairs unseen. No two texts in different groups can then reach `share`.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import workspace
@@ -98,14 +99,15 @@ def _shared(group: pa.Table) -> pa.Table:
         pa.ListArray.from_arrays(ends, pa.array(shingles)), pa.ListArray.from_arrays(ends, pa.array(texts))], schema=SEGMENTS)
 
 
-def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity: overlaps per fragment, summed per pair."""
-    one = segments.select(F.col("set_key").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
-    two = segments.select(F.col("set_key").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
-    both = F.sum(F.size(F.array_intersect("of_a", "of_b")))
-    return (pairs.join(one, "a").join(two, ["b", "fragment"]).groupBy("a", "b")
-            .agg(both.alias("both"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
-            .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).select("a", "b"))
+def _overlapping(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with `both`, how many shingles they share, summed over fragments, and `linked`."""
+    one = texts.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("segments").alias("of_a"))
+    two = texts.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.map_from_entries("segments").alias("of_b"))
+    partial = F.transform("of_a", lambda s: F.size(F.array_intersect(
+        s["shingles"], F.coalesce(F.element_at("of_b", s["fragment"]), F.array().cast("array<long>")))))
+    both = F.aggregate(partial, F.lit(0), lambda total, n: total + n)
+    return (pairs.join(one, "a").join(two, "b").withColumn("both", both)
+            .select("a", "b", "both", (F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent).alias("linked")))
 
 
 def _possible_partners(segments: DataFrame, percent: int) -> DataFrame:
@@ -129,37 +131,33 @@ def _possible_partners(segments: DataFrame, percent: int) -> DataFrame:
 def _linked_sets(segments: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all sets that reach the similarity with another, directly or not."""
     texts = _possible_partners(segments, percent)
-    alive = texts.select("set_key", "n", F.inline("segments"))
     around = texts.select("set_key", "n", "shared", F.posexplode("rare").alias("place", "shingle"))
     middle = (around.groupBy("shingle").agg(
         F.max(F.struct(F.col("shared") / F.col("n"), "set_key", "n")).alias("hub"), F.count(F.lit(1)).alias("texts"))
         .where("texts > 1").select("shingle", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n")))
-    around = workspace.stage(around.join(middle, "shingle"))
+    near = workspace.stage(around.join(middle, "shingle").select("set_key", "n", "shared", "hub", "hub_n").distinct())
     fits = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
-    stars = (around.where((F.col("set_key") != F.col("hub")) & fits)
-             .select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b")).distinct())
-    links = workspace.stage(_overlapping(stars, alive, percent))
-    groups = connected_components(links)
+    stars = near.where((F.col("set_key") != F.col("hub")) & fits).select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+    compared = workspace.stage(_overlapping(stars, texts, percent))
+    groups = connected_components(compared.where("linked"))
+    near = near.join(compared.select(F.col("a").alias("set_key"), F.col("b").alias("hub"), "both"), ["set_key", "hub"], "left")
     for key, name in (("set_key", "own_group"), ("hub", "hub_group")):
         of = groups.select(F.col("node").alias(key), F.col("component").alias(name))
-        around = around.join(of, key, "left").withColumn(name, F.coalesce(name, key))
-    around = workspace.stage(around.drop("hub", "hub_n"))
-    apart = around.where("own_group <> hub_group").select(
-        "shingle", *[F.col(c).alias(f"x_{c}") for c in ("set_key", "n", "shared", "place", "own_group")])
-
-    def can_reach(most: Column) -> Column:
-        return most * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent
-
-    other = ((F.col("own_group") != F.col("x_own_group"))
-             & ((F.col("own_group") == F.col("hub_group")) | (F.col("set_key") < F.col("x_set_key")))
-             & (F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent) & can_reach(F.least("shared", "x_shared")))
-    # Nothing before the first common shingle is shared, which bounds what two texts can share.
-    rest = (apart.join(around, "shingle").where(other)
-            .groupBy(F.col("set_key").alias("a"), F.col("x_set_key").alias("b"))
-            .agg(*[F.max(c).alias(c) for c in ("n", "x_n", "shared", "x_shared")],
-                 F.min("place").alias("place"), F.min("x_place").alias("x_place"))
-            .where(can_reach(F.least(F.col("shared") - F.col("place"), F.col("x_shared") - F.col("x_place")))).select("a", "b"))
-    more = workspace.stage(_overlapping(rest, alive, percent))
+        near = near.join(of, key, "left").withColumn(name, F.coalesce(name, key))
+    near = workspace.stage(near.drop("hub_n"))
+    apart = near.where("own_group <> hub_group").select("hub", *[F.col(c).alias(f"x_{c}") for c in near.columns if c != "hub"])
+    # What two texts share lies in the middle text or outside of it, and both parts are bounded by
+    # what either has there. Without a comparison with the middle only the shared ones count.
+    inside = F.least("both", "x_both")
+    outside = F.least(F.col("shared") - F.col("both"), F.col("x_shared") - F.col("x_both"))
+    most = F.coalesce(F.when(F.col("both").isNotNull() & F.col("x_both").isNotNull(), inside + outside), F.least("shared", "x_shared"))
+    possible = ((F.col("own_group") != F.col("x_own_group"))
+                & ((F.col("own_group") == F.col("hub_group")) | (F.col("set_key") < F.col("x_set_key")))
+                & (F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * percent)
+                & (most * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent))
+    rest = apart.join(near, "hub").where(possible).select(
+        F.least("set_key", "x_set_key").alias("a"), F.greatest("set_key", "x_set_key").alias("b")).distinct()
+    more = workspace.stage(_overlapping(rest, texts, percent).where("linked").select("a", "b"))
     if more.isEmpty():
         return groups
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
