@@ -24,12 +24,14 @@ def epoch_day_text(epoch_seconds: Column | str) -> Column:
     Pure integer arithmetic on days, so the result does not depend on the session time zone.
     """
     secs = _col(epoch_seconds).try_cast("bigint")
-    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int")).cast("string")
+    # Days beyond the range of an int are no calendar dates: NULL.
+    return F.date_from_unix_date(F.floor(secs / F.lit(86400)).try_cast("int")).cast("string")
 
 
 def text_date(text: Column | str) -> Column:
     """The date written in the first ten characters ('yyyy-MM-dd'); NULL if not a date."""
-    return F.substring(_col(text), 1, 10).try_cast("date")
+    day = F.substring(_col(text), 1, 10)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:

@@ -67,10 +67,13 @@ def product_shop(products: DataFrame, shops: DataFrame) -> DataFrame:
 def review_facts(product_shop_df: DataFrame, reviews: DataFrame) -> DataFrame:
     """product_shop joined to reviews on product id and seller id (42 columns).
 
-    Both keys must match, so a review of the right product from another seller drops out.
+    Both keys must match, so a review of the right product from another seller drops out. Offers
+    arrive dealt out by these keys; the hash as a third key makes Spark deal both sides anew, and
+    only then can adaptive execution split an offer that holds a large share of all reviews.
     """
     ps, r = product_shop_df.alias("ps"), reviews.alias("r")
     cond = (F.col("r.product_id") == F.col("ps.p_id")) & (F.col("r.seller_id") == F.col("ps.seller_id"))
+    cond &= F.xxhash64("r.product_id", "r.seller_id") == F.xxhash64("ps.p_id", "ps.seller_id")
     joined = ps.join(r, cond, "inner")
     return joined.select(*[F.col(f"ps.{c}") for c in product_shop_df.columns],
                          *_pick("r", REVIEW_SIDE, reviews.columns))

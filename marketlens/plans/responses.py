@@ -71,8 +71,9 @@ def seller_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings grouped by the other-seller links that connect them."""
     decoded = decode_products(raw_table(spark, data_dir, "product_messages"))
-    workspace.root(spark)
-    return responses.connected_groups(responses.listing_nodes(decoded), responses.offer_links(decoded))
+    # Written once, so the messages are parsed once for all steps that follow the links.
+    links = workspace.stage(responses.offer_links(decoded))
+    return responses.connected_groups(responses.listing_nodes(decoded), links)
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:

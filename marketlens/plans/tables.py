@@ -63,8 +63,8 @@ def build_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    cols = schemas.column_names(schema)
-    return read_table(spark, path).select(*cols)
+    # With its schema given, the category id of the folder names keeps its 64 bits.
+    return read_table(spark, path, schema=schema).select(*schemas.column_names(schema))
 
 
 def clean_products_job(spark: SparkSession, data_dir: str) -> DataFrame:

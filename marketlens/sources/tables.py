@@ -7,7 +7,7 @@ from '', edge spaces are kept, and multi-line values are read back whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,21 @@ JSON_WRITE_OPTIONS = {"ignoreNullFields": "true", "encoding": "UTF-8"}
 JSON_READ_OPTIONS = {"mode": "FAILFAST", "encoding": "UTF-8"}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """Apply a change to every text column."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: change(F.col(f"`{n}`")) for n in names}) if names else df
+
+
+def _guard_null_marker(text: Column) -> Column:
+    """Texts that look like the NULL marker get one more backslash, so only NULL is written as it."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unguard_null_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\{2,}N$"), text.substr(F.lit(2), F.length(text))).otherwise(text)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
                schema: T.StructType | None = None) -> DataFrame:
     """Scan a table folder or file; partition folders become columns.
@@ -52,7 +67,8 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.options(**CSV_READ_OPTIONS)
     elif fmt == "json":
         reader = reader.options(**JSON_READ_OPTIONS)
-    return reader.format(fmt).load(path)
+    df = reader.format(fmt).load(path)
+    return _texts(df, _unguard_null_marker) if fmt == "csv" else df
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -64,6 +80,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     (`rebalance`), so each task writes few folders and no single task writes them all.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if fmt == "csv":
+        df = _texts(df, _guard_null_marker)
     if cols:
         df = df.hint("rebalance", *cols)
     writer = df.write.mode(mode).format(fmt)

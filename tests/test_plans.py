@@ -78,6 +78,8 @@ def test_hot_offer_join_is_split_across_tasks(spark):
         # Made-up offers and reviews: offer (1, 1) holds most of the reviews.
         ps = spark.range(50).select(F.col("id").alias("p_id"), F.lit(1).cast("bigint").alias("seller_id"),
                                     (F.col("id") * 1000).alias("price"))
+        # As in the real plan, an aggregate has already dealt the offers out by the join's keys.
+        ps = ps.groupBy("p_id", "seller_id").agg(F.max("price").alias("price"))
         hot = spark.range(20000).select(F.lit(1).cast("bigint").alias("product_id"),
                                         F.lit(1).cast("bigint").alias("seller_id"),
                                         F.col("id").alias("id"), F.lit("text").alias("content"))
