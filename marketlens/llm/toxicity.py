@@ -51,20 +51,21 @@ def terms_of(text: bytes, heads: set[bytes] | None = None) -> set[bytes]:
     return found
 
 
-def choose_terms(docs: list[set[bytes]], y: np.ndarray, most: int = 300, least_gain: float = 2.0) -> list[bytes]:
+def choose_terms(docs: list[np.ndarray], y: np.ndarray, most: int = 300, least_gain: float = 2.0) -> list[int]:
     """Precise terms that together reach as many documents of label 1 as possible.
 
-    A term qualifies if nearly all documents that hold it have label 1. The next voter is always
-    the one that reaches most documents, each counting a quarter for every voter it already has,
-    so the rare words of a much copied document do not crowd out the insults.
+    Documents are the numbers of their terms. A term qualifies if nearly all documents that hold
+    it have label 1. The next voter is always the one that reaches most documents, each counting a
+    quarter for every voter it already has, so the rare words of a much copied document do not
+    crowd out the insults.
     """
     places, clean = defaultdict(list), Counter()
     for i, (terms, label) in enumerate(zip(docs, y)):
         if label:
-            for t in terms:
+            for t in terms.tolist():
                 places[t].append(i)
         else:
-            clean.update(terms)
+            clean.update(terms.tolist())
     reached = np.ones(len(docs))
     queue = [(-float(len(d)), t) for t, d in places.items() if len(d) >= max(least_gain, 9 * clean[t])]
     heapq.heapify(queue)
@@ -119,26 +120,36 @@ def fit_linear(x: np.ndarray, p: np.ndarray, steps: int = 200, rate: float = 0.2
 
 
 def fit(texts: list[bytes], y: np.ndarray) -> dict[bytes, float]:
-    """Learn the classifier: a weight per term, and the intercept under the empty term."""
+    """Learn the classifier: a weight per term, and the intercept under the empty term.
+
+    Only terms of documents with label 1 can become voters, so the others are not held in memory.
+    """
     once = sorted(set(zip(texts, y)))  # a text copied a thousand times is still one witness
     if not once:
         return {b"": -1.0}
-    docs, y = [terms_of(t) for t, _ in once], np.array([label for _, label in once])
-    used = Counter()
+    known = {w for v in LEXICONS.values() for w in v.encode().split()}
+    for text, label in once:
+        if label:
+            known |= terms_of(text)
+    terms = sorted(known)
+    number = {t: k for k, t in enumerate(terms)}
+    docs = [np.array([number[t] for t in terms_of(text) if t in number], np.int32) for text, _ in once]
+    y = np.array([label for _, label in once])
+    used = np.zeros(len(terms))
     for d, label in zip(docs, y):
-        used.update({t: 1 if label else -1 for t in d})
+        used[d] += 1 if label else -1
     # "vile" is a word elsewhere: what clean documents use more often is no insult in this corpus.
-    lexicons = [{w for w in v.encode().split() if used[w] >= 0} for v in LEXICONS.values()]
+    lexicons = [[number[w] for w in v.encode().split() if used[number[w]] >= 0] for v in LEXICONS.values()]
     chosen = choose_terms(docs, y)
-    terms = sorted(set(chosen).union(*lexicons))
-    number = {t: k for k, t in enumerate(terms)}
-    x = np.zeros((len(docs), len(terms)), np.float32)
+    kept = sorted(set(chosen).union(*lexicons))
+    column = {t: k for k, t in enumerate(kept)}
+    x = np.zeros((len(docs), len(kept)), np.float32)
     for i, d in enumerate(docs):
-        x[i, [number[t] for t in d if t in number]] = 1
-    votes = np.hstack([x[:, [number[t] for t in chosen]]] + [
-        x[:, [number[t] for t in lexicon]].max(1, keepdims=True) for lexicon in lexicons if lexicon])
+        x[i, [column[t] for t in d.tolist() if t in column]] = 1
+    votes = np.hstack([x[:, [column[t] for t in chosen]]] + [
+        x[:, [column[t] for t in lexicon]].max(1, keepdims=True) for lexicon in lexicons if lexicon])
     w = fit_linear(x, label_model(votes, float(y.mean())))
-    return {t: float(v) for t, v in zip(terms, w)} | {b"": float(w[-1])}
+    return {terms[t]: float(v) for t, v in zip(kept, w)} | {b"": float(w[-1])}
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 12_000) -> dict[bytes, float]:
