@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens import workspace
+
 CRLF = "\r\n"
 SEGMENT_BYTES = 1 << 20
 RECORDS_PER_FILE = 5_000
+BATCH_BYTES = 8 << 20
 
 
 def payload_digest(payload: Column) -> Column:
@@ -38,12 +41,13 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
     """
     with_digest = captures.withColumn("payload_bytes", F.length("payload").cast("long")).withColumn(
         "payload_digest", payload_digest(F.col("payload")))
-    # Grouped by digest but joined on digest and length: both sides are dealt anew for the join,
-    # so adaptive execution can split a payload that very many pages share.
-    latest = with_digest.groupBy("payload_digest").agg(
-        F.max("payload_bytes").alias("payload_bytes"), F.max("page_id").alias("_latest"))
+    # Only payloads that repeat are looked up. Their list is written first, so that Spark knows its
+    # true size: it sends a short list to the payloads, and shuffles payloads only for a long one.
+    repeated = workspace.stage(
+        with_digest.groupBy("payload_digest").agg(F.count(F.lit(1)).alias("_copies"), F.max("page_id").alias("_latest"))
+        .where((F.col("_copies") > 1) & F.col("_latest").isNotNull()).select("payload_digest", "_latest"))
     first = F.col("_latest").isNull() | F.col("page_id").eqNullSafe(F.col("_latest"))
-    return (with_digest.join(latest, ["payload_digest", "payload_bytes"])
+    return (with_digest.join(repeated, "payload_digest", "left")
             .withColumn("refers_to", F.when(~first, F.col("_latest"))).drop("_latest"))
 
 
@@ -125,22 +129,41 @@ def dechunk(body: bytes) -> bytes:
         at = line + 4 + size
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Every record of the archives in a batch, segments one by one."""
     for batch in batches:
         for content in batch.column("content"):
             raw = content.as_py()
-            rows = []
             for head, block in split_records(gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw):
                 own = head.get("warc-record-id", "").strip("<>")
-                rows.append({
+                yield {
                     "origin": head.get("warc-segment-origin-id", own).strip("<>"),
                     "segment": int(head.get("warc-segment-number", 1)), "block": block,
                     "total": int(t) if (t := head.get("warc-segment-total-length")) else None,
                     "segmented": "warc-segment-number" in head, "record_type": head.get("warc-type"),
                     "url": head.get("warc-target-uri"), "refers_to": (head.get("warc-refers-to") or "").strip("<>") or None,
-                    "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None})
-            for i in range(0, len(rows), 500):
-                yield pa.RecordBatch.from_pylist(rows[i:i + 500], schema=SEGMENTS)
+                    "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None}
+
+
+def _in_batches(rows: Iterator[dict], schema: pa.Schema, body: str) -> Iterator[pa.RecordBatch]:
+    """Batches of at most 500 rows that end after a few megabytes of `body`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[body] or b"")
+        if len(held) == 500 or size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema=schema)
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _in_batches((_record(p["origin"], [p]) for p in _pieces(batches) if not p["segmented"]), RECORDS, "payload")
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _in_batches((p for p in _pieces(batches) if p["segmented"]), SEGMENTS, "block")
 
 
 SEGMENTS = pa.schema([("origin", pa.string()), ("segment", pa.int32()), ("block", pa.binary()), ("total", pa.int64()),
@@ -170,17 +193,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     gigabyte or less.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("content")
-    segments = files.mapInArrow(_parsed, SEGMENT_DDL)
+    # Most records lie in one piece and are decoded where they are read; only segments are shuffled.
+    segments = files.mapInArrow(_segments, SEGMENT_DDL)
     piece = F.struct("segment", "block", "total", "segmented", "record_type", "url", "refers_to", "digest")
     # A group holds the segments of one record, so it is as large as one capture.
     grouped = segments.groupBy("origin").agg(F.array_sort(F.collect_list(piece), _by_number).alias("pieces"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_record(o, p) for o, p in zip(batch.column("origin").to_pylist(), batch.column("pieces").to_pylist())]
-            yield pa.RecordBatch.from_pylist(rows, schema=RECORDS)
+        rows = (_record(o.as_py(), p.as_py()) for b in batches for o, p in zip(b.column("origin"), b.column("pieces")))
+        return _in_batches(rows, RECORDS, "payload")
 
-    return grouped.mapInArrow(assemble, RECORD_DDL)
+    return files.mapInArrow(_whole_records, RECORD_DDL).unionByName(grouped.mapInArrow(assemble, RECORD_DDL))
 
 
 def _by_number(a: Column, b: Column) -> Column:
