@@ -33,9 +33,17 @@ def snapshot_order(units: Column, spid: Column, value: Column) -> Column:
     )
 
 
-def keyed_snapshots(raw_products: DataFrame) -> DataFrame:
-    """Decoded product snapshots with the offer key, listing id and ordering key."""
-    decoded = decode_products(raw_products, keep=["value"])
+#: Message fields behind the offer key and the ordering key.
+KEY_SOURCES = ["id", "current_seller", "all_time_quantity_sold"]
+
+
+def keyed_snapshots(raw_products: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Decoded product snapshots with the offer key, listing id and ordering key.
+
+    `fields` limits what is read from the messages to these fields and those of the keys.
+    """
+    decoded = decode_products(raw_products, keep=["value"],
+                              fields=None if fields is None else [*KEY_SOURCES, *fields])
     return (decoded
             .withColumn("seller_id", to_id(F.col("current_seller")["id"]))
             .withColumn("spid", to_id(F.col("current_seller")["product_id"]))
@@ -56,7 +64,7 @@ def best_snapshots(snapshots: DataFrame, payload: list[str]) -> DataFrame:
 
 def best_offer_snapshot(raw_products: DataFrame) -> DataFrame:
     """Per offer: id, seller_id, spid, units sold and price of the best-selling snapshot."""
-    return best_snapshots(keyed_snapshots(raw_products),
+    return best_snapshots(keyed_snapshots(raw_products, ["price"]),
                           ["spid", "all_time_quantity_sold", "price"])
 
 
@@ -98,7 +106,7 @@ def clean_products(raw_products: DataFrame, columns: list[str] | None = None) ->
         for src in PRODUCT_SOURCES.get(c, [c]):
             if src not in OFFER_KEY and src not in payload:
                 payload.append(src)
-    best = best_snapshots(keyed_snapshots(raw_products), payload or ["spid"])
+    best = best_snapshots(keyed_snapshots(raw_products, payload), payload or ["spid"])
     derived = _product_columns()
     return best.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in wanted])
 

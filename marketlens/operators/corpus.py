@@ -99,9 +99,15 @@ def drop_rare_words(rows: DataFrame, rare: DataFrame, text: str = "clean_content
     in the rare list with a join (the list grows with the corpus, so it is not broadcast
     blindly), the kept tokens are regrouped per row in their original order, and the result
     joins back to its row. `rows` must carry a stable `_rid` (see `with_row_id`).
+
+    The join is on the word and its length. The list is dealt out by word when it is made
+    distinct, so this makes Spark deal both sides anew, and adaptive execution can split a word
+    that a large part of all texts holds.
     """
-    occ = rows.select(ROW_ID, F.posexplode(whitespace_tokens(text)).alias("pos", "word"))
-    kept = occ.join(rare.select("word").distinct(), "word", "left_anti")
+    occ = rows.select(ROW_ID, F.posexplode(whitespace_tokens(text)).alias("pos", "word")) \
+        .withColumn("_length", F.length("word"))
+    listed = rare.groupBy("word").agg(F.max(F.length("word")).alias("_length"))
+    kept = occ.join(listed, ["word", "_length"], "left_anti")
     regrouped = kept.groupBy(ROW_ID).agg(
         F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_kept"))
     joined = rows.join(regrouped, ROW_ID, "left")

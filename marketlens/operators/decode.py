@@ -2,8 +2,8 @@
 
 Decoding is permissive: a value that is not a JSON object gives an all-NULL row, and a field
 whose JSON type does not fit its column is NULL on its own. Nested objects inside string maps
-keep their JSON text. `from_json` runs in the JVM, and Catalyst prunes the parsed schema to
-the fields a query actually uses.
+keep their JSON text. `from_json` runs in the JVM and reads only the fields that the caller
+names; without names it reads them all.
 """
 
 from __future__ import annotations
@@ -26,17 +26,22 @@ def whole_objects(value: Column) -> Column:
     return F.when(F.json_object_keys(value).isNotNull(), value)
 
 
-def parse(raw: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
-    """Parse the `value` column against `schema`; `keep` lists raw columns to carry along."""
+def parse(raw: DataFrame, schema: T.StructType, keep: list[str] | None = None,
+          fields: list[str] | None = None) -> DataFrame:
+    """Parse the `value` column against `schema`, or only its `fields`; `keep` lists raw columns
+    to carry along."""
+    if fields is not None:
+        schema = T.StructType([f for f in schema.fields if f.name in fields])
     carried = [F.col(c) for c in (keep or [])]
     parsed = raw.select(*carried, F.from_json(whole_objects(F.col("value")), schema).alias(DECODED))
     return parsed.select(*carried, *[F.col(f"{DECODED}.{f.name}").alias(f.name)
                                      for f in schema.fields])
 
 
-def decode_products(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_products(raw: DataFrame, keep: list[str] | None = None,
+                    fields: list[str] | None = None) -> DataFrame:
     """Product messages to 20 typed columns, nested sellers, breadcrumbs and specs included."""
-    return parse(raw, schemas.PRODUCT_MESSAGE, keep)
+    return parse(raw, schemas.PRODUCT_MESSAGE, keep, fields)
 
 
 def decode_reviews(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

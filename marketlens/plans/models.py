@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +52,12 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, data_dir: str) -> models.Bundle:
     """Tune the four classifiers on the training set and save the bundle, overwriting."""
-    rows, rare = sentiment.filtered_rows_and_rare(spark, data_dir)
-    rare = rare.checkpoint(eager=True)
-    train = rows.filter(F.col("split") == "train")
-    bundle = models.train_bundle(train, rare)
-    models.save_bundle(bundle, bundle_path(spark, data_dir))
+    with workspace.noted(spark, data_dir, "bundle", sentiment.CORPUS_FROM):
+        rows, rare = sentiment.filtered_rows_and_rare(spark, data_dir)
+        rare = rare.checkpoint(eager=True)
+        train = rows.filter(F.col("split") == "train")
+        bundle = models.train_bundle(train, rare)
+        models.save_bundle(bundle, bundle_path(spark, data_dir))
     for row in bundle.tuning.collect():
         line = f"{row['model']} {row['setting']}: mean accuracy {row['mean_accuracy']:.4f}"
         log.info(line)
@@ -66,16 +66,13 @@ def train_and_save(spark: SparkSession, data_dir: str) -> models.Bundle:
 
 
 def ensure_bundle(spark: SparkSession, data_dir: str) -> models.Bundle:
-    """Load the saved bundle for this input, training and saving it first if there is none
-    or if the saved one cannot be read (for example, written by an older layout)."""
-    path = bundle_path(spark, data_dir)
-    try:
-        return models.load_bundle(spark, path)
-    except AnalysisException:
-        log.info("no model bundle at %s; training one", path)
-    except Exception as err:
-        log.warning("model bundle at %s unreadable (%s); training a new one", path, err)
-    return train_and_save(spark, data_dir)
+    """Load the saved bundle, training and saving it first if there is none of the current input.
+
+    A bundle that cannot be read raises an error and is left as it is.
+    """
+    if not workspace.is_current(spark, data_dir, "bundle", sentiment.CORPUS_FROM):
+        return train_and_save(spark, data_dir)
+    return models.load_bundle(spark, bundle_path(spark, data_dir))
 
 
 def filtered_test(spark: SparkSession, data_dir: str, bundle: models.Bundle) -> DataFrame:
@@ -178,11 +175,24 @@ def batch_sentiment_scoring(spark: SparkSession, data_dir: str, method: str = "l
     """Score every review with clean text: class and class name per review."""
     reviews = build_reviews(spark, data_dir, ["id", "clean_content"]).filter(F.col("clean_content").isNotNull()) \
         .select("id", "clean_content")
-    rows = corpus.with_row_id(reviews)
     if method == "rule_based":
-        scored = lexicon.lexicon_scores(rows, sentiment.lexicon_of(spark, data_dir))
+        return score(reviews, sentiment.lexicon_of(spark, data_dir), method)
+    return score(reviews, ensure_bundle(spark, data_dir), method, weighted)
+
+
+def score(df: DataFrame, model: models.Bundle | DataFrame, method: str = "lr", weighted: bool = True,
+          text: str = "clean_content") -> DataFrame:
+    """The rows of any table with the sentiment of its column `text`: prediction and label_name.
+
+    `method` is 'lr' or 'rf' with a saved bundle as `model`, or 'rule_based' with a lexicon. The text
+    is taken as it is; raw text is cleaned first with `functions.text.clean_text`. All columns but
+    `text` are kept.
+    """
+    kept = [c for c in df.columns if c not in (text, "prediction", "label_name")]
+    rows = corpus.with_row_id(df.select(*kept, F.col(text).alias("clean_content")))
+    if method == "rule_based":
+        scored = lexicon.lexicon_scores(rows, model)
     else:
-        bundle = ensure_bundle(spark, data_dir)
         name = f"{method}_{'yes' if weighted else 'no'}"
-        scored = models.predict(bundle, name, corpus.drop_rare_words(rows, bundle.rare_words))
-    return scored.select("id", "prediction", label_name("prediction").alias("label_name"))
+        scored = models.predict(model, name, corpus.drop_rare_words(rows, model.rare_words))
+    return scored.select(*kept, "prediction", label_name("prediction").alias("label_name"))

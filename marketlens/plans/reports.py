@@ -13,6 +13,7 @@ from marketlens.operators.decode import decode_products, decode_reviews, decode_
 from marketlens.functions.text import clean_text, spec_text
 from marketlens.plans.tables import (
     build_bigram_counts, build_product_shop, build_products, build_review_facts, build_reviews, build_shops, raw_table,
+    saved_review_facts,
 )
 
 # The product looked up by name in the offers report: the hot product of the review table.
@@ -126,9 +127,11 @@ def price_above(spark: SparkSession, data_dir: str, threshold: int = 100000) ->
 
 
 def category_slice(spark: SparkSession, data_dir: str, value: int = 1975) -> DataFrame:
-    """review_facts rows of one category."""
-    return reports.category_slice(
-        build_review_facts(spark, data_dir, ["c_id", "category_id", "rating"]), value)
+    """review_facts rows of one category, read from the table that is partitioned by category.
+
+    The table is written first if there is none of the current input.
+    """
+    return reports.category_slice(saved_review_facts(spark, data_dir), value)
 
 
 def price_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,16 +166,6 @@ def review_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_counts_by_product(build_review_facts(spark, data_dir, ["rating", "label"]))
 
 
-def reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews table, declared from the raw messages."""
-    return build_reviews(spark, data_dir)
-
-
-def shops_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shops table, declared from the raw messages."""
-    return build_shops(spark, data_dir)
-
-
 def approx_distinct_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reviewing customers per category (within 5% with high probability)."""
     return sketches.approx_distinct(build_review_facts(spark, data_dir, ["category_id", "customer_id"]),

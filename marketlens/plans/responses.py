@@ -60,7 +60,10 @@ def responses_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = responses.topic_messages(_responses(spark, data_dir))
     out = workspace.path(spark, data_dir, "topics", "from_responses")
     msgs.write.mode("overwrite").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("topic", "response_id", "message")
+    sent = spark.read.parquet(out).select("topic", "response_id", "message")
+    for topic in responses.TOPICS:
+        publish(sent.where(F.col("topic") == topic), topic, path=workspace.path(spark, data_dir, "topics", topic))
+    return sent
 
 
 def seller_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ word-list rule and its evaluation, over an input folder of landed tables."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,9 @@ from marketlens.plans.tables import build_bigram_counts, build_reviews, raw_tabl
 from marketlens.sources.exports import export_report
 from marketlens.sources.tables import write_table
 
+#: Landed tables behind the train and test sets.
+CORPUS_FROM = ["review_messages", "holdout_reviews"]
+
 
 # Inputs -----------------------------------------------------------------------------------
 
@@ -80,9 +82,11 @@ def sentiment_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_of(spark, data_dir), test_of(spark, data_dir)
     test_path = workspace.path(spark, data_dir, "tables", "sentiment_test")
     train_path = workspace.path(spark, data_dir, "tables", "sentiment_train")
-    write_table(test, test_path, partition_by="label")
-    write_table(train, train_path, partition_by="label")
-    return corpus.split_table(spark.read.parquet(train_path), spark.read.parquet(test_path))
+    with workspace.noted(spark, data_dir, "sentiment_split", CORPUS_FROM):
+        write_table(test, test_path, partition_by="label")
+        write_table(train, train_path, partition_by="label")
+    return corpus.split_table(spark.read.schema(train.schema).parquet(train_path),
+                              spark.read.schema(test.schema).parquet(test_path))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +226,10 @@ def raw_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-text 1-, 2- and 3-gram counts per label, written sorted by count per label and n."""
     counts = ngrams.raw_ngram_counts(build_reviews(spark, data_dir, ["content", "label"]))
     path = workspace.path(spark, data_dir, "tables", "raw_ngram_counts")
-    (counts.repartition("label", "n").sortWithinPartitions("label", "n", F.col("count").desc(), "word")
-     .write.mode("overwrite").partitionBy("label", "n").parquet(path))
-    return ngrams.by_frequency(counts, ["label", "n"]).select("label", "n", "word", "count")
+    # A global sort deals a large label to several tasks; its files in name order are sorted.
+    ngrams.by_frequency(counts, ["label", "n"]).write.mode("overwrite").partitionBy("label", "n").parquet(path)
+    written = spark.read.schema(counts.schema).parquet(path)
+    return ngrams.by_frequency(written, ["label", "n"]).select("label", "n", "word", "count")
 
 
 def top_bigrams_per_sentiment(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -234,13 +239,12 @@ def top_bigrams_per_sentiment(spark: SparkSession, data_dir: str, k: int = 100)
 
 def label_slice(spark: SparkSession, data_dir: str, label: int = 2, split: str = "train") -> DataFrame:
     """Rows of one label from the label-partitioned train or test table, read through
-    partition pruning; the tables are written first if this input has none yet."""
+    partition pruning; the tables are written first if there are none of the current input."""
     path = workspace.path(spark, data_dir, "tables", f"sentiment_{split}")
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+    if not workspace.is_current(spark, data_dir, "sentiment_split", CORPUS_FROM):
         sentiment_split_job(spark, data_dir)
-        table = spark.read.parquet(path)
+    rows = (test_of if split == "test" else train_of)(spark, data_dir)
+    table = spark.read.schema(rows.schema).parquet(path)  # an empty table has no files to tell its schema
     cols = ["clean_content", "rating", "sentiment", "label"] + (
         ["review_id", "true_label"] if split == "test" else [])
     return table.filter(F.col("label") == F.lit(label)).select(*cols)

@@ -19,6 +19,7 @@ from marketlens.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 REVIEW_FILES = 10
+FACTS_FROM = ["product_messages", "shop_messages", "review_messages"]
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,10 +105,18 @@ def product_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join product_shop to reviews and write review_facts by category, overwriting."""
     out = workspace.path(spark, data_dir, "tables", "review_facts")
-    write_table(build_review_facts(spark, data_dir), out, partition_by="category_id")
+    with workspace.noted(spark, data_dir, "review_facts", FACTS_FROM):
+        write_table(build_review_facts(spark, data_dir), out, partition_by="category_id")
     return _read_back(spark, out, schemas.REVIEW_FACTS)
 
 
+def saved_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review_facts table of the current input, written first if it is missing or outdated."""
+    if not workspace.is_current(spark, data_dir, "review_facts", FACTS_FROM):
+        return review_facts_job(spark, data_dir)
+    return _read_back(spark, workspace.path(spark, data_dir, "tables", "review_facts"), schemas.REVIEW_FACTS)
+
+
 def bigram_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bigrams of clean review text per sentiment and write the table, overwriting."""
     out = workspace.path(spark, data_dir, "tables", "bigram_counts")

@@ -99,13 +99,6 @@ def rewrite_files(df: DataFrame, path: str, n_files: int, fmt: str = "parquet")
     df.repartition(n_files).write.mode("overwrite").format(fmt).save(path)
 
 
-def table_schema_with_partition_last(schema: T.StructType, partition_col: str) -> T.StructType:
-    """The schema a partitioned table reads back with: the partition column moves last."""
-    fields = [f for f in schema.fields if f.name != partition_col]
-    part = [f for f in schema.fields if f.name == partition_col]
-    return T.StructType(fields + part)
-
-
 HOLDOUT_CSV_SCHEMA = "review_id bigint, content string, rating int, true_label int"
 
 

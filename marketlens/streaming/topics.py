@@ -57,15 +57,14 @@ def run(writer, trigger: str | None = None) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
-def rows_per_batch(query: StreamingQuery) -> list[int]:
-    """Input rows of each micro-batch the query ran, from its progress reports."""
-    return [int(p["numInputRows"]) for p in query.recentProgress]
-
-
 def drain(query: StreamingQuery) -> list[int]:
     """Wait for a draining query to finish and report its rows per batch."""
-    query.awaitTermination()
-    counts = rows_per_batch(query)
+    seen, done = {}, False
+    while not done:
+        # A query keeps only its latest reports, so they are gathered while it runs.
+        done = query.awaitTermination(1)
+        seen |= {p["batchId"]: int(p["numInputRows"]) for p in query.recentProgress}
+    counts = [seen[batch] for batch in sorted(seen)]
     for i, n in enumerate(counts):
         log.info("%s batch %d: %d rows", query.name or query.id, i, n)
         print(f"{query.name or 'stream'} batch {i}: {n} rows")

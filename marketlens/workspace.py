@@ -11,8 +11,12 @@ import hashlib
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class WorkspaceNotSet(RuntimeError):
@@ -66,3 +70,38 @@ def stage(df: DataFrame) -> DataFrame:
     where = posixpath.join(root(spark), "marketlens", "stages", uuid.uuid4().hex)
     df.write.parquet(where)
     return spark.read.schema(df.schema).parquet(where)
+
+
+def fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """Names the content of input tables: rows and a sum of row hashes, in any order of rows."""
+    parts = []
+    for name in tables:
+        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+        rows, total = df.agg(F.count(F.lit(1)), F.sum(row)).first()
+        parts.append(f"{name}:{rows}:{total}")
+    return " ".join(parts)
+
+
+def _write_note(spark: SparkSession, data_dir: str, name: str, text: str) -> None:
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path(spark, data_dir, "inputs", name))
+
+
+@contextmanager
+def noted(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> Iterator[None]:
+    """Note which content of `tables` the enclosed job read, once it has ended well."""
+    now = fingerprint(spark, data_dir, tables)
+    _write_note(spark, data_dir, name, "unfinished")
+    yield
+    _write_note(spark, data_dir, name, now)
+
+
+def is_current(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> bool:
+    """Whether the last job noted under `name` ended well and read the content that `tables` have now."""
+    try:
+        note = spark.read.text(path(spark, data_dir, "inputs", name)).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return note is not None and note[0] == fingerprint(spark, data_dir, tables)
