@@ -5,10 +5,11 @@ be cut into pieces in many ways, and its probability is the sum over all of them
 recursion over the word finds in log space. Pieces start anew at every word, so a text's
 probability is the product over its words and its end.
 
-Counts come from the whole corpus. Each task packs what its documents need to know about words into
-a few vocabulary parts; a part sees every use of its words, counts and scores each word once, and
-sends back one sum per document. So no document-word pair becomes a row, and a word that is in
-every document costs no more than any other.
+Counts come from the whole corpus. Documents are numbered into blocks, and every block asks for each
+of its distinct words once. The vocabulary is cut in parts; a part adds up the counts that the blocks
+state for its words, scores each word once, and answers every block for the words that it asked
+about. The blocks then add up their documents. So no document-word pair becomes a row, a word that
+is in every document costs one entry per block, and what is sent grows with the texts alone.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from marketlens.llm.words import as_bytes, lower_words
 #: The end of a text counts as a word; no other word is empty.
 END = b""
 VOCABULARY = "piece_bpe_32k.model"
+#: Documents whose word numbers travel in one row.
+TEXTS_PER_ROW = 500
 
 
 def _pieces(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -93,51 +96,55 @@ def log_probability(word: bytes, pieces: dict[bytes, float], longest: int) -> fl
     return forward[-1]
 
 
-PART = "part int, block long, words binary, docs binary, terms binary, uses binary, learns binary, ids array<long>"
+PACKED = pa.schema([("block", pa.int64()), ("part", pa.int32()), *[(n, pa.binary()) for n in ("words", "places", "uses", "terms", "lengths", "learns")],
+                    ("ids", pa.list_(pa.int64()))])
+PACKED_DDL = ("block long, part int, words binary, places binary, uses binary, terms binary, lengths binary, learns binary, "
+              "ids array<long>")
+ANSWERS = pa.schema([("block", pa.int64()), *[(n, pa.binary()) for n in ("places", "seen", "lattice")], ("tokens", pa.int64()), ("distinct", pa.int64())])
+ANSWERS_DDL = "block long, places binary, seen binary, lattice binary, tokens long, distinct long"
+
+
+def _numbering() -> defaultdict:
+    """Numbers keys from 0 in the order in which they are first looked up."""
+    number = defaultdict()
+    number.default_factory = number.__len__
+    return number
 
 
 def _packed(parts: int, flag: str):
-    """Batches to one row per vocabulary part: its words, and (document, word, uses) in arrays."""
+    """Each batch to a block: rows with its texts as word numbers, and one row per vocabulary part.
+
+    The rows of parts hold the distinct words, their numbers, and their uses in learning documents.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for turn, b in enumerate(batches):
-            number = defaultdict()
-            number.default_factory = number.__len__
-            held = []
-            for text in as_bytes(b.column("text")):
-                words = lower_words(text)
-                words.append(END)
-                held.append(np.unique(np.fromiter(map(number.__getitem__, words), np.int64, len(words)), return_counts=True))
-            if not held:
+            if not b.num_rows:
                 continue
-            docs = np.repeat(np.arange(len(held), dtype=np.int32), [len(t) for t, _ in held])
-            terms, uses = (np.concatenate(x).astype(np.int32) for x in zip(*held))
+            number, learned, block = _numbering(), [], (task << 32) + turn
+            for at in range(0, b.num_rows, TEXTS_PER_ROW):
+                some, held = b.slice(at, TEXTS_PER_ROW), []
+                for text in as_bytes(some.column("text")):
+                    words = lower_words(text)
+                    words.append(END)
+                    held.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+                terms, lengths = np.concatenate(held), np.fromiter(map(len, held), np.int32, len(held))
+                learns = np.array(some.column(flag).to_pylist(), bool)
+                learned.append(terms[np.repeat(learns, lengths)])
+                yield pa.RecordBatch.from_pylist([{
+                    "block": block, "terms": terms.tobytes(), "lengths": lengths.tobytes(), "learns": learns.tobytes(),
+                    "ids": some.column("doc_id").to_pylist()}], schema=PACKED)
+            uses = np.bincount(np.concatenate(learned), minlength=len(number))
             names = np.array(list(number), dtype=object)
             part = np.fromiter((zlib.crc32(w) % parts for w in names), np.int32, len(names))
-            place = np.zeros(len(names), np.int32)
-            learns = np.array(b.column(flag).to_pylist(), np.uint8).tobytes()
-            by_part = np.argsort(part[terms], kind="stable")
-            cuts = np.searchsorted(part[terms][by_part], np.arange(parts + 1))
-            for p in range(parts):
-                own = np.flatnonzero(part == p)
-                if not len(own):
-                    continue
-                place[own] = np.arange(len(own))
-                rows = by_part[cuts[p]:cuts[p + 1]]
-                ends = p == zlib.crc32(END) % parts
+            by_part = np.argsort(part, kind="stable").astype(np.int32)
+            for own in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
                 yield pa.RecordBatch.from_pylist([{
-                    "part": p, "block": (task << 32) + turn, "words": b"\n".join(names[own]), "docs": docs[rows].tobytes(),
-                    "terms": place[terms[rows]].tobytes(), "uses": uses[rows].tobytes(), "learns": learns,
-                    "ids": b.column("doc_id").to_pylist() if ends else None}], schema=PACKED)
+                    "block": block, "part": int(part[own[0]]), "words": b"\n".join(names[own]), "places": own.tobytes(),
+                    "uses": uses[own].tobytes()}], schema=PACKED)
     return pack
 
 
-PACKED = pa.schema([("part", pa.int32()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("words", "docs", "terms", "uses", "learns")],
-                    ("ids", pa.list_(pa.int64()))])
-SUMS = pa.schema([("block", pa.int64()), ("sums", pa.binary()), ("learns", pa.binary()), ("ids", pa.list_(pa.int64())),
-                  ("tokens", pa.int64()), ("distinct", pa.int64())])
-
-
 def score_corpus(docs: DataFrame, learns: Column, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
@@ -158,40 +165,44 @@ def score_corpus(docs: DataFrame, learns: Column, vocabulary: str | None = None)
 
     def count_and_score(group: pa.Table) -> pa.Table:
         known, longest = sent.value
-        number = defaultdict()
-        number.default_factory = number.__len__
-        rows = []
-        for r in group.to_batches():
-            for row in r.to_pylist():
-                here = np.fromiter(map(number.__getitem__, row["words"].split(b"\n")), np.int64)
-                docs_, terms, uses = (np.frombuffer(row[c], np.int32) for c in ("docs", "terms", "uses"))
-                rows.append((row["block"], row["learns"], row["ids"], docs_, here[terms], uses))
-        seen = np.zeros(len(number))
-        for _, flags, _, docs_, terms, uses in rows:
-            seen += np.bincount(terms, uses * np.frombuffer(flags, np.uint8)[docs_], len(number))
+        number, asked = _numbering(), []
+        for block, words, places, uses in zip(*(group.column(c) for c in ("block", "words", "places", "uses"))):
+            here = np.fromiter(map(number.__getitem__, words.as_py().split(b"\n")), np.int64)
+            asked.append((block.as_py(), places.as_py(), here, np.frombuffer(uses.as_py(), np.int64)))
+        seen = np.zeros(len(number), np.int64)
+        for _, _, here, uses in asked:
+            seen[here] += uses  # a block names each word once
         lattice = np.fromiter((log_probability(w, known, longest) for w in number), float, len(number)) / math.log(10)
-        values = [np.ones(len(number)), seen > 0, np.log10(seen + 1), lattice]
-        out = []
-        for k, (block, flags, ids, docs_, terms, uses) in enumerate(rows):
-            sums = [np.bincount(docs_, uses * v[terms], len(flags)) for v in values]
-            out.append({"block": block, "sums": np.array(sums).tobytes(), "learns": flags if ids is not None else None, "ids": ids,
-                        "tokens": 0 if k else int(seen.sum()), "distinct": 0 if k else int((seen > 0).sum())})
-        return pa.Table.from_pylist(out, schema=SUMS)
-
-    sums = workspace.stage(narrow.mapInArrow(_packed(parts, "_learns"), PART).groupBy("part").applyInArrow(
-        count_and_score, "block long, sums binary, learns binary, ids array<long>, tokens long, distinct long"))
-    tokens, distinct = sums.agg(F.sum("tokens"), F.sum("distinct")).first()
+        return pa.Table.from_pylist([{
+            "block": block, "places": places, "seen": seen[here].tobytes(), "lattice": lattice[here].tobytes(),
+            "tokens": 0 if k else int(seen.sum()), "distinct": 0 if k else int((seen > 0).sum())}
+            for k, (block, places, here, _) in enumerate(asked)], schema=ANSWERS)
+
+    packed = workspace.stage(narrow.mapInArrow(_packed(parts, "_learns"), PACKED_DDL))
+    answers = workspace.stage(packed.where("part is not null").select("part", "block", "words", "places", "uses")
+                              .groupBy("part").applyInArrow(count_and_score, ANSWERS_DDL))
+    tokens, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
     tokens, distinct = tokens or 0, distinct or 0
     mass = math.log10(tokens + distinct + 1)
 
-    def add_up(group: pa.Table) -> pa.Table:
-        rows = sorted(group.to_pylist(), key=lambda r: r["sums"])  # a fixed order, so reruns agree to the last bit
-        head = next(r for r in rows if r["ids"] is not None)
-        n, known, base, score = sum(np.frombuffer(r["sums"]).reshape(4, -1) for r in rows)
-        return pa.Table.from_pydict({
-            "doc_id": pa.array(head["ids"], pa.int64()), "held_out": pa.array([not f for f in head["learns"]]),
-            "n_tokens": pa.array(n.astype(np.int64)), "n_known": pa.array(known.astype(np.int64)),
-            "train_tokens": pa.array([tokens] * len(n), pa.int64()), "base_score": pa.array(base - n * mass), "score": pa.array(score)})
-
-    return sums.select("block", "sums", "learns", "ids").groupBy("block").applyInArrow(
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        size = sum(len(p.as_py()) for p in answers.column("places")) // 4  # every word is answered once
+        seen, lattice = np.zeros(size, np.int64), np.zeros(size)
+        for row in answers.to_pylist():
+            places = np.frombuffer(row["places"], np.int32)
+            seen[places], lattice[places] = np.frombuffer(row["seen"], np.int64), np.frombuffer(row["lattice"])
+        values, out = (seen > 0, np.log10(seen + 1), lattice), []
+        for text in (t for b in texts.to_batches(1) for t in b.to_pylist()):
+            terms, lengths = (np.frombuffer(text[c], np.int32) for c in ("terms", "lengths"))
+            doc = np.repeat(np.arange(len(lengths)), lengths)
+            known, base, score = (np.bincount(doc, v[terms], len(lengths)) for v in values)
+            out.append(pa.Table.from_pydict({
+                "doc_id": pa.array(text["ids"], pa.int64()), "held_out": pa.array(~np.frombuffer(text["learns"], bool)),
+                "n_tokens": pa.array(lengths.astype(np.int64)), "n_known": pa.array(known.astype(np.int64)),
+                "train_tokens": pa.array([tokens] * len(lengths), pa.int64()), "base_score": pa.array(base - lengths * mass),
+                "score": pa.array(score)}))
+        return pa.concat_tables(out)
+
+    texts = packed.where("part is null").select("block", "terms", "lengths", "learns", "ids")
+    return texts.groupBy("block").cogroup(answers.select("block", "places", "seen", "lattice").groupBy("block")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

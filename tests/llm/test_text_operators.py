@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from marketlens import workspace
 from marketlens.llm import decontamination, lattice, mixing, secrets, shingle_join
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu".split()
@@ -140,3 +141,20 @@ def test_corpus_scores_match_a_plain_count(table):
     want = Counter((i, (i or 0) % 3 == 0, len(ws), sum(seen[w] > 0 for w in ws), round(sum(math.log10(seen[w] + 1) - mass for w in ws), 6)) for i, ws in own)
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     assert all(r.score < 0 for r in got)
+
+
+def test_corpus_scores_send_only_what_the_texts_hold(table, monkeypatch):
+    rng = random.Random(4)
+    rows = [(0, " ".join(words(rng, 400)))] + [(i, "ba") for i in range(1, 4_000)]
+    sent, stage = [], workspace.stage
+
+    def weighed(df):
+        out = stage(df)
+        held = [F.coalesce(F.length(c), F.lit(0)) for c, kind in out.dtypes if kind == "binary"]
+        sent.append(out.agg(F.sum(sum(held, F.lit(0)))).first()[0])
+        return out
+
+    monkeypatch.setattr(workspace, "stage", weighed)
+    docs = table(rows, "doc_id long, text string").coalesce(1)
+    assert lattice.score_corpus(docs, F.lit(True)).count() == len(rows)
+    assert sum(sent) < 40 * sum(len(text.split()) + 1 for _, text in rows)
