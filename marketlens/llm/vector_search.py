@@ -3,7 +3,7 @@
 Vectors are cut in two halves, and each half is quantised to the nearest of K centroids. A pair of
 centroids is a cell, so two small codebooks make K x K cells. A query orders the cells by the sum
 of its two halves' nearness, with a heap that walks the two sorted centroid lists, and visits cells
-until they hold the wanted share of all vectors. Entries of visited cells are ranked again on the
+until they hold the wanted share of all vectors, and enough candidates for a full result. Entries of visited cells are ranked again on the
 original vectors.
 """
 
@@ -44,19 +44,21 @@ def centroids(x: np.ndarray, k: int, rounds: int = 15, seed: int = 3) -> np.ndar
     return c
 
 
-def cells_by_nearness(a: np.ndarray, b: np.ndarray, held: np.ndarray, wanted: float) -> list[int]:
-    """Visit cells by the largest sum a[i] + b[j] until they hold `wanted` entries.
+def cells_by_nearness(a: np.ndarray, b: np.ndarray, held: np.ndarray, wanted: float, named: np.ndarray, least: int) -> list[int]:
+    """Visit cells by the largest sum a[i] + b[j] until they hold `wanted` entries and name `least` ids.
 
     A heap holds the frontier of the walk over both sorted lists; empty cells are passed.
     """
     ia, ib = np.argsort(-a, kind="stable"), np.argsort(-b, kind="stable")
     queue, seen, out, got = [(-(a[ia[0]] + b[ib[0]]), 0, 0)], {(0, 0)}, [], 0
-    while queue and got < wanted:
+    ids = 0
+    while queue and (got < wanted or ids < least):
         _, i, j = heapq.heappop(queue)
         cell = int(ia[i]) * len(b) + int(ib[j])
         if held[cell]:
             out.append(cell)
             got += held[cell]
+            ids += named[cell]
         for n in ((i + 1, j), (i, j + 1)):
             if n[0] < len(a) and n[1] < len(b) and n not in seen:
                 seen.add(n)
@@ -104,13 +106,18 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, visit_share: flo
     held = np.zeros(n_cells, np.int64)
     for cell, n in indexed.groupBy("cell").count().collect():
         held[cell] = n
+    # An id that stands in several cells counts in one of them, so visited cells name at least as many as they count.
+    named = np.zeros(n_cells, np.int64)
+    once = indexed.select("cell", F.explode("ids").alias("id")).groupBy("id").agg(F.min("cell").alias("cell"))
+    for cell, n in once.groupBy("cell").count().collect():
+        named[cell] = n
     asked = asking.count()
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             v = _matrix(b.column("x"))
             near = v[:, :half] @ books[0].T, v[:, half:] @ books[1].T
-            cells = [cells_by_nearness(p, q, held, visit_share * held.sum()) for p, q in zip(*near)]
+            cells = [cells_by_nearness(p, q, held, visit_share * held.sum(), named, k + 1) for p, q in zip(*near)]
             yield _with(b, "cells", pa.array(cells, pa.list_(pa.int32())))
 
     visits = asking.mapInArrow(visit, schema_with(asking, "cells", T.ArrayType(T.IntegerType())))

@@ -62,6 +62,15 @@ def test_nearest_vectors_match_brute_force(table):
     assert vector_search.nearest(table([], "vec_id long, embedding array<double>"), F.col("vec_id") == 0).count() == 0
 
 
+def test_small_tables_give_all_candidates(table):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(15, 8)))]
+    many = [(99, v.tolist()) for v in rng.normal(size=(60, 8))]  # one id with many vectors is one candidate
+    for vectors, others in ((rows, 14), (rows + many, 15)):
+        got = vector_search.nearest(table(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") < 15).groupBy("query_id").count().collect()
+        assert [r["count"] for r in got] == [others] * 15
+
+
 def test_quality_learns_from_documents_with_one_bad_passage():
     rng = random.Random(1)
 
