@@ -158,12 +158,8 @@ def _in_batches(rows: Iterator[dict], schema: pa.Schema, body: str) -> Iterator[
         yield pa.RecordBatch.from_pylist(held, schema=schema)
 
 
-def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches((_record(p["origin"], [p]) for p in _pieces(batches) if not p["segmented"]), RECORDS, "payload")
-
-
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches((p for p in _pieces(batches) if p["segmented"]), SEGMENTS, "block")
+    return _in_batches(_pieces(batches), SEGMENTS, "block")
 
 
 SEGMENTS = pa.schema([("origin", pa.string()), ("segment", pa.int32()), ("block", pa.binary()), ("total", pa.int64()),
@@ -193,7 +189,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     gigabyte or less.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("content")
-    # Most records lie in one piece and are decoded where they are read; only segments are shuffled.
     segments = files.mapInArrow(_segments, SEGMENT_DDL)
     piece = F.struct("segment", "block", "total", "segmented", "record_type", "url", "refers_to", "digest")
     # A group holds the segments of one record, so it is as large as one capture.
@@ -203,7 +198,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         rows = (_record(o.as_py(), p.as_py()) for b in batches for o, p in zip(b.column("origin"), b.column("pieces")))
         return _in_batches(rows, RECORDS, "payload")
 
-    return files.mapInArrow(_whole_records, RECORD_DDL).unionByName(grouped.mapInArrow(assemble, RECORD_DDL))
+    return grouped.mapInArrow(assemble, RECORD_DDL)
 
 
 def _by_number(a: Column, b: Column) -> Column:

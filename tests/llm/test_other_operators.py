@@ -24,6 +24,15 @@ def test_archive_round_trip_with_segments(spark, table):
     assert by_page["2"].refers_to == "urn:page:3" and bytes(by_page[""].payload) == b"x\x00y"
 
 
+def test_every_record_is_checked_against_its_origin(spark, scratch):
+    # A made-up archive that holds one record twice.
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: 19\r\n\r\nHTTP/1.1 200 OK\r\n\r\n\r\n\r\n"
+    for name in ("one", "two"):
+        with open(f"{scratch}/{name}.warc", "wb") as f:
+            f.write(record)
+    assert [(r.origin, r.problem) for r in warc.read_archives(spark, scratch).collect()] == [("urn:a", "segments are missing or repeated")]
+
+
 def test_damaged_archives_are_reported():
     good = {"segment": 1, "block": b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n0\r\n\r\n", "total": None,
             "segmented": False, "record_type": "response", "url": "u", "refers_to": None, "digest": None}
