@@ -2,7 +2,8 @@
 
 A public subword vocabulary says which pieces exist; the corpus says how likely each is. A word can
 be cut into pieces in many ways, and its probability is the sum over all of them, which a forward
-recursion over the word finds in log space. Pieces start anew at every word, so a text's
+recursion over the word finds in log space. Every word of the learning documents is one more piece,
+which stands for that whole word only, so what the model knows grows with the corpus. Pieces start anew at every word, so a text's
 probability is the product over its words and its end.
 
 Counts come from the whole corpus. Documents are numbered into blocks, and every block asks for each
@@ -46,9 +47,11 @@ def _pieces(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return out
 
 
-def learn_pieces(docs: DataFrame, learns: Column, vocabulary: str) -> dict[bytes, float]:
+def learn_pieces(docs: DataFrame, learns: Column, vocabulary: str) -> tuple[dict[bytes, float], float]:
     """Natural log probability of every piece, and of the end of a text under the empty piece.
 
+    Also the log of the sum of all counts, in which each use of a word counts as a whole word too.
+
     Counts how the vocabulary itself cuts the words of the documents for which `learns` is true.
     Every piece gets one count more, so no text has probability 0.
     """
@@ -59,18 +62,19 @@ def learn_pieces(docs: DataFrame, learns: Column, vocabulary: str) -> dict[bytes
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
         total = np.zeros(model.get_piece_size(), np.int64)
-        texts = 0
+        texts = whole = 0
         for b in batches:
             words = Counter()
             for text in as_bytes(b.column("text")):
                 words.update(lower_words(text))
                 texts += 1
+            whole += sum(words.values())
             cut = model.encode([w.decode("utf-8", "replace") for w in words])
             each = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(c) for c in cut])
             flat = np.fromiter((i for c in cut for i in c), np.int64, len(each))
             total += np.bincount(flat, each, len(total)).astype(np.int64)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"piece": pa.array([*used, -1], pa.int32()), "n": pa.array([*total[used], texts], pa.int64())})
+        yield pa.RecordBatch.from_pydict({"piece": pa.array([*used, -1, -2], pa.int32()), "n": pa.array([*total[used], texts, whole], pa.int64())})
 
     # At most one row per piece of the vocabulary.
     counted = dict(docs.where(learns).select("text").mapInArrow(count, "piece int, n long")
@@ -79,8 +83,8 @@ def learn_pieces(docs: DataFrame, learns: Column, vocabulary: str) -> dict[bytes
     weight = defaultdict(float, {END: counted.get(-1, 0) + 1.0})
     for i, piece in enumerate(pieces):
         weight[piece] += counted.get(i, 0) + 1.0  # a letter and its byte are the same text
-    total = math.log(sum(weight.values()))
-    return {p: math.log(w) - total for p, w in weight.items()}
+    total = math.log(sum(weight.values()) + counted.get(-1, 0) + counted.get(-2, 0))
+    return {p: math.log(w) - total for p, w in weight.items()}, total
 
 
 def log_probability(word: bytes, pieces: dict[bytes, float], longest: int) -> float:
@@ -159,7 +163,7 @@ def score_corpus(docs: DataFrame, learns: Column, vocabulary: str | None = None)
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("_learns"))
-    pieces = learn_pieces(narrow, F.col("_learns"), vocabulary)
+    pieces, total = learn_pieces(narrow, F.col("_learns"), vocabulary)
     sent = docs.sparkSession.sparkContext.broadcast((pieces, max(map(len, pieces))))
     parts = max(32, -(-narrow.count() // 8_000))
 
@@ -172,7 +176,9 @@ def score_corpus(docs: DataFrame, learns: Column, vocabulary: str | None = None)
         seen = np.zeros(len(number), np.int64)
         for _, _, here, uses in asked:
             seen[here] += uses  # a block names each word once
-        lattice = np.fromiter((log_probability(w, known, longest) for w in number), float, len(number)) / math.log(10)
+        cut = np.fromiter((log_probability(w, known, longest) for w in number), float, len(number))
+        whole = np.log(seen, where=seen > 0, out=np.full(len(seen), -np.inf)) - total
+        lattice = np.logaddexp(cut, whole) / math.log(10)
         return pa.Table.from_pylist([{
             "block": block, "places": places, "seen": seen[here].tobytes(), "lattice": lattice[here].tobytes(),
             "tokens": 0 if k else int(seen.sum()), "distinct": 0 if k else int((seen > 0).sum())}

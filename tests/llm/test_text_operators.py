@@ -143,6 +143,12 @@ def test_corpus_scores_match_a_plain_count(table):
     assert all(r.score < 0 for r in got)
 
 
+def test_words_of_the_corpus_are_pieces_too(table):
+    rows = [(i, "zqxjkvbwpf") for i in range(300)]
+    got = lattice.score_corpus(table(rows, "doc_id long, text string"), F.col("doc_id") > 0).where("held_out").collect()
+    assert len(got) == 1 and -5 < got[0].score < 0
+
+
 def test_corpus_scores_send_only_what_the_texts_hold(table, monkeypatch):
     rng = random.Random(4)
     rows = [(0, " ".join(words(rng, 400)))] + [(i, "ba") for i in range(1, 4_000)]
