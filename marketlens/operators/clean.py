@@ -147,6 +147,14 @@ def _review_columns() -> dict[str, Column]:
 
 TEXT_COLUMNS = ("content", "clean_content")
 
+# The message field each reviews column is computed from, where it is not the field of that name.
+REVIEW_SOURCES = {
+    "clean_content": "content", "seller_id": "seller", "customer_full_name": "created_by",
+    "purchased_at": "created_by", "date_purchased_at": "created_by",
+    "review_created_date": "timeline", "delivery_date": "timeline",
+    "review_after_delivery": "timeline", "sentiment": "rating", "label": "rating",
+}
+
 
 def clean_reviews(raw_reviews: DataFrame, distinct: bool = True,
                   columns: list[str] | None = None) -> DataFrame:
@@ -162,12 +170,13 @@ def clean_reviews(raw_reviews: DataFrame, distinct: bool = True,
     """
     exprs = _review_columns()
     wanted = [c for c in exprs if columns is None or c in columns]
+    fields = [REVIEW_SOURCES.get(c, c) for c in wanted]
     source = raw_reviews.select("value")
     needs_text = any(c in TEXT_COLUMNS for c in wanted)
     if not distinct or needs_text:
         messages = distinct_messages(source) if distinct else source
-        return decode_reviews(messages).select(*[exprs[c].alias(c) for c in wanted])
-    d = decode_reviews(source, keep=["value"])
+        return decode_reviews(messages, fields=fields).select(*[exprs[c].alias(c) for c in wanted])
+    d = decode_reviews(source, keep=["value"], fields=fields)
     rows = d.select(message_digest(F.col("value")).alias("_digest"),
                     *[exprs[c].alias(c) for c in wanted])
     return rows.distinct().drop("_digest")

@@ -36,7 +36,8 @@ def revenue_by_category(product_shop: DataFrame) -> DataFrame:
     agg = product_shop.groupBy("category_name").agg(
         F.sum(exact_product("all_time_quantity_sold", "price")).alias("_rev"))
     return (agg.select("category_name",
-                       (F.col("_rev") / F.lit(1_000_000_000)).cast("double").alias("revenue_bn"))
+                       # As a double, since a decimal quotient keeps six places only.
+                       (F.col("_rev").cast("double") / F.lit(1e9)).alias("revenue_bn"))
             .orderBy(F.col("revenue_bn").desc_nulls_last(), F.col("category_name").asc_nulls_last()))
 
 

@@ -1,7 +1,5 @@
 """Saved tables follow their input, messages reach topics, and common words are not sent to one task."""
 
-import shutil
-
 from pyspark.sql import functions as F
 
 from marketlens import workspace
@@ -12,13 +10,14 @@ from marketlens.streaming import topics
 
 
 def test_saved_tables_are_renewed_when_the_input_changes(spark, sf001, scratch):
-    folder = shutil.copytree(sf001, f"{scratch}/tables")
+    folder = f"{scratch}/tables"
+    for name in ("product_messages", "shop_messages", "review_messages", "holdout_reviews"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     first = reports.category_slice(spark, folder).count()
     assert workspace.is_current(spark, folder, "review_facts", ["product_messages", "shop_messages", "review_messages"])
     assert sentiment.label_slice(spark, folder, 2).count() > 0
     reviews = spark.read.parquet(f"{sf001}/review_messages.parquet")
-    shutil.move(f"{folder}/review_messages.parquet", f"{scratch}/old.parquet")
-    reviews.limit(0).write.parquet(f"{folder}/review_messages.parquet")
+    reviews.limit(0).write.mode("overwrite").parquet(f"{folder}/review_messages.parquet")
     assert first > 0 and reports.category_slice(spark, folder).count() == 0
     assert sentiment.label_slice(spark, folder, 2).count() == 0
 
