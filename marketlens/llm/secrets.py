@@ -10,6 +10,8 @@ lengths of the pieces and of the matches between them add up to positions in cod
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,25 @@ LIVE = "live"
 SPAN = "struct<start:int,place:int,kind:string,end:int,value:string,value_start:int>"
 
 
+#: Folds grow their result in blocks of so many, since every step copies what its block has so far.
+BLOCK = 128
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Map an array while a position runs along: `step` gives the new position and the element's result."""
+    def inner(acc: Column, x: Column) -> Column:
+        at, out = step(acc["at"], x)
+        return F.struct(at.cast("int").alias("at"), F.concat(acc["out"], F.array(out)).alias("out"))
+
+    def outer(acc: Column, block: Column) -> Column:
+        part = F.aggregate(F.slice(items, block * BLOCK + 1, BLOCK), F.struct(acc["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out")), inner)
+        return F.struct(part["at"].alias("at"), F.concat(acc["out"], F.array(part["out"])).alias("out"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    blocks = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(items) > 0, F.flatten(F.aggregate(blocks, begin, outer)["out"])).otherwise(F.array().cast(f"array<{kind}>"))
+
+
 def _spans(text: Column, place: int, kind: str) -> Column:
     pattern, group, least = PATTERNS[kind]
     if kind == "hex":
@@ -36,19 +57,20 @@ def _spans(text: Column, place: int, kind: str) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     pieces = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["piece"])
+    def span(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["piece"])
         end = start + F.length(x["whole"])
         # The value ends the match.
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end"),
-                        x["value"].alias("value"), (end - F.length(x["value"])).alias("value_start"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(acc["found"], F.array(span)))
-                        .otherwise(acc["found"]).alias("found"))
+        return end, F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end"),
+                             x["value"].alias("value"), (end - F.length(x["value"])).alias("value_start"))
+
+    def placed(rows: Column) -> Column:
+        return F.filter(_running(rows, span, SPAN), lambda s: F.length(s["value"]) >= least)
 
     rows = F.arrays_zip(F.slice(pieces, 1, F.size(whole)).alias("piece"), whole.alias("whole"), value.alias("value"))
-    found = F.aggregate(rows, begin, add, lambda acc: acc["found"])
+    # Inside the lambda the matches are a value that is there already, not found again for every block.
+    found = F.transform(F.array(rows), placed)[0]
     return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -124,16 +146,23 @@ def judge(found: DataFrame, copied_owners: int) -> DataFrame:
 def mask_live(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with the value of every live secret replaced; copied examples stay readable."""
     live = F.filter(secrets, lambda s: s["live"])
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    by_value = F.array_sort(F.transform(live, lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
 
-    def add(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, F.greatest(s["value_start"] - acc["at"], F.lit(0)))
-        covered = s["value_start"] < acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(covered, acc["out"]).otherwise(F.concat(acc["out"], gap, F.lit(mask))).alias("out"))
+    def gap(at: Column, s: Column) -> tuple[Column, Column]:
+        # Overlapping values, such as a hex run inside an assignment, are masked as one.
+        return F.greatest(at, s["end"]), F.struct(at.alias("after"), s["value_start"].alias("until"), s["end"].alias("end"))
 
-    # Overlapping values, such as a hex run inside an assignment, are masked as one.
-    by_value = F.array_sort(F.transform(live, lambda s: F.struct(s["value_start"].alias("value_start"), s["end"].alias("end"))))
-    masked = F.aggregate(by_value, begin, add, lambda acc: F.concat(
-        acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(live) > 0, masked).otherwise(text)
+    def masked(block: Column) -> Column:
+        # Places are counted from the start of the block's own part of the text.
+        first = block[0]["after"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["until"] - first)
+        return F.transform(F.array(part), lambda p: F.array_join(F.transform(block, lambda g: F.concat(
+            F.substring(p, g["after"] - first + 1, g["until"] - g["after"]), F.lit(mask))), ""))[0]
+
+    def joined(gaps: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(gaps), F.lit(BLOCK))
+        parts = F.filter(F.transform(starts, lambda i: F.filter(F.slice(gaps, i, BLOCK), lambda g: g["until"] >= g["after"])), lambda b: F.size(b) > 0)
+        return F.concat(F.array_join(F.transform(parts, masked), ""), F.substring(text, F.array_max(gaps["end"]) + 1, F.length(text)))
+
+    gaps = F.transform(F.array(by_value), lambda v: _running(v, gap, "struct<after:int,until:int,end:int>"))[0]
+    return F.when(F.size(live) > 0, F.transform(F.array(gaps), joined)[0]).otherwise(text)
