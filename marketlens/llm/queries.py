@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens import workspace
 from marketlens.llm import (
-    decontamination, labelled, lattice, mixing, quality, secrets, shingle_join, toxicity, url_filter, vector_search, warc,
+    decontamination, divergence, hard_negatives as negatives, labelled, lattice, mixing, quality, rotated_codes, secrets, shingle_join, toxicity, url_filter, vector_search, warc,
 )
 from marketlens.llm.words import remainder
 
@@ -105,3 +105,20 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that mark each source."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; one label in seven is moved on by one, as noisy labels are."""
+    vectors = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its links to near duplicates of its label, and the one that is kept for all of them."""
+    return rotated_codes.near_duplicates(_table(spark, folder, "embeddings"))
