@@ -46,7 +46,8 @@ def test_source_divergence(table, monkeypatch):
     words = ["Apple", "pear", "été", "ÉTÉ", "x-y", "日本 語", "plum", "fig", "kiwi", "a1b"]
     rows = [(" ".join(rng.choices(words, rng.choices(range(1, 11), k=10), k=rng.randrange(40))), rng.choice(["en", "fr", None]), rng.choice(["s1", "s2", "é", None]))
             for _ in range(300)] + [(None, "en", "silent"), ("", "xx", "a"), ("12 34", "xx", "b"), ("only", "yy", "one")]
-    monkeypatch.setattr(divergence, "SHARD_COUNTS", 20)
+    monkeypatch.setattr(divergence, "SHARD_ROWS", 20)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 50)
     docs = table(rows, "text string, lang string, source string").withColumn("term", F.lit(1)).withColumn("value", F.lit("x"))
     got = [tuple(r) for r in divergence.audit(docs, 10, 3).collect()]
     assert len(got) == len(set(got)) and set(got) == expected_audit(rows, 10, 3)
@@ -55,14 +56,31 @@ def test_source_divergence(table, monkeypatch):
 
 def test_full_blocks_are_merged(monkeypatch):
     import pyarrow as pa
-    monkeypatch.setattr(divergence, "BLOCK_COUNTS", 3)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 3)
     texts = ["b a a", "c b", "d", "a e f", None]
     batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["l"] * 5, "source": ["s", "t", "s", "s", "s"]})
     runs = pa.Table.from_batches(divergence.write_runs(iter([batch])))
     assert len(set(runs.column("run").to_pylist())) > 1
-    merged = divergence.merge_runs(1)(runs).to_pylist()
-    assert {r["term"]: {p["source"]: p["n"] for p in r["posts"]} for r in merged} == {
-        "": {"s": 0, "t": 0}, "a": {"s": 3}, "b": {"s": 1, "t": 1}, "c": {"t": 1}, "d": {"s": 1}, "e": {"s": 1}, "f": {"s": 1}}
+    merged = {(r["term"], r["source"]): (r["n"], r["in_lang"]) for r in divergence.merge_runs(1)(runs).to_pylist()}
+    assert merged == {("", "s"): (0, 0), ("", "t"): (0, 0), ("a", "s"): (3, 3), ("b", "s"): (1, 2), ("b", "t"): (1, 2),
+                      ("c", "t"): (1, 1), ("d", "s"): (1, 1), ("e", "s"): (1, 1), ("f", "s"): (1, 1)}
+
+
+def test_more_sources_than_fit_the_table(monkeypatch):
+    import pyarrow as pa
+    rng = np.random.default_rng(1)
+    posts = [[{"at": {"lang": "l", "source": f"s{i}"}, "p": int(p), "absent": 5} for i, p in zip(np.sort(rng.choice(20, k, replace=False)), rng.integers(5, 900, k))]
+             for k in (13, 2, 20, 7)]
+    batch = pa.RecordBatch.from_pydict({"posts": posts})
+    sums = []
+    for side in (4, 6, 64):
+        monkeypatch.setattr(divergence, "SIDE", side)
+        total = Counter()
+        for part in divergence.correct_pairs(iter([batch])):
+            for r in part.to_pylist():
+                total[frozenset((r["source"], r["item"]))] += r["value"]
+        sums.append({k: v for k, v in total.items() if v})
+    assert sums[0] == sums[1] == sums[2] and len(sums[0]) > 100
 
 
 def test_strassen_is_exact():
