@@ -62,6 +62,11 @@ def best_snapshots(snapshots: DataFrame, payload: list[str]) -> DataFrame:
                                        if c not in OFFER_KEY])
 
 
+def best_messages(raw_products: DataFrame) -> DataFrame:
+    """(id, seller_id, value): per offer, the message of its best snapshot."""
+    return best_snapshots(keyed_snapshots(raw_products, []), ["value"])
+
+
 def best_offer_snapshot(raw_products: DataFrame) -> DataFrame:
     """Per offer: id, seller_id, spid, units sold and price of the best-selling snapshot."""
     return best_snapshots(keyed_snapshots(raw_products, ["price"]),

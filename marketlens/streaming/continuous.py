@@ -6,25 +6,23 @@ remembers every message seen, across batches and restarts, at 32 bytes a message
 
 Counts are kept as per-batch increments: each batch writes its own folder, overwriting, so a
 batch re-run after a failure replaces rather than adds; readers sum the increments, which
-also updates earlier days when late messages arrive. The products table is copy-on-write:
-each batch writes a new version merged from the previous one, and a small version log
-names the current one.
+also updates earlier days when late messages arrive. The products table is cut in buckets of
+offers, and a batch replaces only those it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.text import clean_text
-from marketlens.functions.values import text_date, to_id
+from marketlens.functions.values import text_date
 from marketlens.operators import clean, ngrams
+from marketlens.streaming.buckets import BUCKET, Buckets, bucket, touched
 from marketlens.streaming.topics import message_text, run
 
 DIGEST = "_digest"
-UPSERT_COLUMNS = ["spid", "all_time_quantity_sold", "price", "name", "category_id",
+UPSERT_COLUMNS = ["spid", "all_time_quantity_sold", "price", "name", "clean_name", "category_id",
                   "category_name"]
 
 
@@ -82,54 +80,34 @@ def daily_review_count_stream(stream: DataFrame, table_path: str, checkpoint: st
                        checkpoint, daily_counts, ["day", "sentiment"], trigger)
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    try:
-        return sorted(r["version"] for r in spark.read.parquet(f"{table_path}/_versions").collect())
-    except AnalysisException:
-        return []
+OFFER_BUCKETS = 64
+OFFER_STATE = "id long, seller_id long, value string"
 
 
-def current_products(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current version of the upserted products table, or None before the first batch."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path}/version={versions[-1]}")
-
-
-def upsert_best(current: DataFrame | None, batch_best: DataFrame) -> DataFrame:
-    """Merge per-offer best snapshots: a new one replaces the stored row only if it wins."""
-    merged = batch_best if current is None else current.unionByName(batch_best)
-    return merged.groupBy(*clean.OFFER_KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in UPSERT_COLUMNS + ["_order"]]), F.col("_order"))
-        .alias("_best")).select(*clean.OFFER_KEY, "_best.*")
-
-
-def _snapshot_rows(messages: DataFrame) -> DataFrame:
-    snaps = clean.keyed_snapshots(messages)
-    top = F.get(F.col("breadcrumbs"), 0)
-    return snaps.select(*clean.OFFER_KEY, "spid", "all_time_quantity_sold", "price", "name",
-                        to_id(top["category_id"]).alias("category_id"),
-                        top["name"].alias("category_name"), "_order")
+def merge_offers(state: Buckets, messages: DataFrame, buckets: int) -> tuple[DataFrame, set[int]]:
+    """The best message of every offer in the buckets that new product messages touch, and those buckets."""
+    best = clean.best_messages(messages).withColumn(BUCKET, bucket(buckets, *clean.OFFER_KEY))
+    changed = touched(best)
+    stored = state.read("offers", OFFER_STATE, changed).unionByName(best)
+    return clean.best_messages(stored).withColumn(BUCKET, bucket(buckets, *clean.OFFER_KEY)), changed
 
 
 def product_upsert_stream(stream: DataFrame, table_path: str, checkpoint: str,
-                          trigger: str | None = None) -> StreamingQuery:
-    """Merge each batch of product snapshots into the products table, keyed by offer."""
+                          trigger: str | None = None, buckets: int = OFFER_BUCKETS) -> StreamingQuery:
+    """Merge each batch of product snapshots into the products table, keyed by offer.
+
+    The table holds the best message of every offer. Only buckets with an offer of the batch are
+    written again.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, table_path) if v < batch_id]
-        current = spark.read.parquet(f"{table_path}/version={earlier[-1]}") if earlier else None
-        best = upsert_best(None, _snapshot_rows(batch))
-        upsert_best(current, best).write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append") \
-            .parquet(f"{table_path}/_versions")
+        state = Buckets(batch.sparkSession, table_path, batch_id)
+        state.replace("offers", *merge_offers(state, batch, buckets))
+        state.commit()
     w = message_text(stream).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return run(w, trigger)
 
 
 def read_products(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted products table with clean names, in the products table's columns."""
-    current = current_products(spark, table_path)
-    return current.select("id", "seller_id", "spid", "all_time_quantity_sold", "price", "name",
-                          clean_text("name").alias("clean_name"), "category_id", "category_name")
+    """The upserted products table in the products table's columns."""
+    return clean.clean_products(Buckets(spark, table_path).read("offers", OFFER_STATE), UPSERT_COLUMNS).select(
+        *clean.OFFER_KEY, *UPSERT_COLUMNS)
