@@ -59,3 +59,29 @@ def by_frequency(counts: DataFrame, within: list[str] | None = None) -> DataFram
     """Sort counts by descending count (within groups if given), ties by word."""
     keys = [F.col(c).asc_nulls_first() for c in (within or [])]
     return counts.orderBy(*keys, F.col("count").desc(), F.col("word").asc())
+
+
+def distinctive_words(counts: DataFrame, k: int = 100) -> DataFrame:
+    """(sentiment, rank, word, count, score): the k words that mark each sentiment most.
+
+    `counts` has the words of each sentiment. The score is the log-likelihood ratio of the word's
+    share in the sentiment against its share in all others; only words used more there qualify.
+    """
+    known = counts.where("sentiment is not null")
+    words = known.groupBy("word").agg(F.sum("count").alias("_all"), F.collect_list(F.struct("sentiment", "count")).alias("_in"))
+    each = words.select("word", "_all", F.inline("_in"))
+    # One row per sentiment, of which there are three.
+    sizes = known.groupBy("sentiment").agg(F.sum("count").alias("_here"))
+    total = F.sum("_here").over(Window.partitionBy())
+    sized = each.join(F.broadcast(sizes.withColumn("_total", total)), "sentiment")
+    a, b = F.col("count"), F.col("_all") - F.col("count")
+    here, there = F.col("_here"), F.col("_total") - F.col("_here")
+    share = F.col("_all") / F.col("_total")
+
+    def part(n: Column, of: Column) -> Column:
+        return F.when(n > 0, n * F.ln(n / (of * share))).otherwise(0.0)
+
+    more = a.cast("decimal(19,0)") * there.cast("decimal(19,0)") > b.cast("decimal(19,0)") * here.cast("decimal(19,0)")
+    scored = sized.where(more).select("sentiment", "word", "count", (2 * (part(a, here) + part(b, there))).alias("score"))
+    return top_per_group(scored, "sentiment", k, [F.col("score").desc(), F.col("word").asc()],
+                         ["sentiment", "rank", "word", "count", "score"])

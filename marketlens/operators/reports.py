@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.values import text_date
+
 EXACT = "decimal(38,0)"
 
 
@@ -196,3 +198,33 @@ def review_delay_by_category(review_facts: DataFrame) -> DataFrame:
         F.max(delay).alias("max_delay_days"),
         F.try_divide(F.count_if(delay < 0), F.count(delay)).cast("double").alias("before_delivery_share"),
     )
+
+
+def monthly_trend(review_facts: DataFrame) -> DataFrame:
+    """Reviews and mean rating per category and month, beside the reviews of the same month a year before.
+
+    Every category has all months from its first to its last, those without reviews too.
+    """
+    month = F.trunc(text_date("review_created_date"), "month")
+    found = review_facts.select("category_id", month.alias("month"), "rating").where("month is not null").groupBy("category_id", "month").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
+    calendar = found.groupBy("category_id").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "category_id", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    # Months without reviews are rows of nothing, so adding up keeps what is there.
+    every = found.unionByName(calendar.select("category_id", "month", F.lit(0).cast("long").alias("reviews"), F.lit(None).cast("double").alias("avg_rating")))
+    filled = every.groupBy("category_id", "month").agg(F.sum("reviews").alias("reviews"), F.max("avg_rating").alias("avg_rating"))
+    year_before = F.lag("reviews", 12).over(Window.partitionBy("category_id").orderBy("month"))
+    return filled.withColumn("reviews_year_before", year_before)
+
+
+def category_report(product_shop: DataFrame, review_facts: DataFrame) -> DataFrame:
+    """What each category sells, by how many shops, and how it is reviewed; NULL is a category too."""
+    sold = product_shop.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("offers"), F.countDistinct("seller_id").alias("sellers"), F.sum("all_time_quantity_sold").alias("units"),
+        F.sum(exact_product("all_time_quantity_sold", "price")).cast("long").alias("revenue"))
+    reviewed = review_facts.groupBy(F.col("category_id").alias("_category")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),
+        F.try_divide(F.count_if(F.col("label") == 0), F.count("label")).alias("negative_share"))
+    joined = sold.join(reviewed, F.col("category_id").eqNullSafe(F.col("_category")), "left")
+    return joined.select("category_id", "offers", "sellers", "units", "revenue", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+                         "avg_rating", "negative_share")

@@ -3,16 +3,23 @@ export of tables as topic messages and search documents."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens import workspace
-from marketlens.operators import documents, responses
+from marketlens.operators import decode, documents, responses
 from marketlens.operators.decode import decode_products
 from marketlens.plans.tables import (
     build_bigram_counts, build_product_shop, build_review_facts, build_shops, raw_table,
 )
 from marketlens.sources.exports import publish, to_messages
+from marketlens.streaming import topics
+
+ID = T.StructType([T.StructField("id", T.LongType())])
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +62,42 @@ def unwrap_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unwrap_shops(_responses(spark, data_dir))
 
 
+def _publish_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the messages of responses that were not published before, and give all that the topics hold.
+
+    All topics are folders of one table that also names each message's response. One write adds to
+    them, so a run that stopped has published everything or nothing.
+    """
+    where = workspace.path(spark, data_dir, "topics", "responses")
+    schema = "response_id bigint, published_at timestamp, value string, topic string"
+    new = responses.topic_messages(_responses(spark, data_dir)).select("response_id", F.col("message").alias("value"), "topic")
+    try:
+        sent = spark.read.schema(schema).parquet(where)
+        new = new.join(sent.select("response_id", "topic").distinct(), ["response_id", "topic"], "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    new.withColumn("published_at", F.current_timestamp()).hint("rebalance", "topic").write.mode("append").partitionBy("topic").parquet(where)
+    return spark.read.schema(schema).parquet(where)
+
+
 def responses_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape responses into topic messages and publish each topic (keyless) to the workspace."""
-    msgs = responses.topic_messages(_responses(spark, data_dir))
-    out = workspace.path(spark, data_dir, "topics", "from_responses")
-    msgs.write.mode("overwrite").partitionBy("topic").parquet(out)
-    sent = spark.read.parquet(out).select("topic", "response_id", "message")
+    """Shape responses into topic messages and publish each topic (keyless); a rerun publishes only new responses."""
+    return _publish_new(spark, data_dir).select("topic", "response_id", F.col("value").alias("message"))
+
+
+def crawl_to_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the messages of all stored responses and land each topic in its append-only raw table."""
+    published = _publish_new(spark, data_dir)
+    landed = []
     for topic in responses.TOPICS:
-        publish(sent.where(F.col("topic") == topic), topic, path=workspace.path(spark, data_dir, "topics", topic))
-    return sent
+        base = workspace.path(spark, data_dir, "crawled", topic)
+        source = f"{workspace.path(spark, data_dir, 'topics', 'responses')}/topic={topic}"
+        if published.where(F.col("topic") == topic).isEmpty():
+            continue
+        topics.drain(topics.land(topics.read_topic(spark, topic, path=source), f"{base}/raw", f"{base}/checkpoint", name=f"land_{topic}"))
+        landed.append(decode.parse(spark.read.schema("value string").parquet(f"{base}/raw"), ID, keep=["value"]).select(F.lit(topic).alias("topic"), "id", "value"))
+    return reduce(DataFrame.unionByName, landed, spark.createDataFrame([], "topic string, id long, value string"))
 
 
 def seller_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlens import workspace
 from marketlens.operators import corpus, evaluation, lexicon, ngrams
 from marketlens.plans.tables import build_bigram_counts, build_reviews, raw_table
 from marketlens.sources.exports import export_report
-from marketlens.sources.tables import write_table
+from marketlens.sources.tables import read_holdout_csv, read_word_lists, write_table
 
 #: Landed tables behind the train and test sets.
 CORPUS_FROM = ["review_messages", "holdout_reviews"]
@@ -160,6 +160,13 @@ def lexicon_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.lexicon_predictions(scored_test(spark, data_dir))
 
 
+def classify_files(spark: SparkSession, reviews: str, positive: str, negative: str) -> DataFrame:
+    """Word-list rule predictions for hand-labelled reviews in a CSV file, with word lists from two text files."""
+    test = corpus.with_row_id(corpus.holdout_set(read_holdout_csv(spark, reviews)))
+    words = lexicon.merged_lexicon(read_word_lists(spark, positive, negative))
+    return lexicon.lexicon_scores(test, words).select("review_id", "true_label", "pos_hits", "neg_hits", "prediction")
+
+
 def lexicon_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative lexicon words of each test row, in text order."""
     return lexicon.lexicon_evidence(scored_test(spark, data_dir))

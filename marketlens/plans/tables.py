@@ -19,6 +19,7 @@ from marketlens.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 REVIEW_FILES = 10
+OFFERS_FROM = ["product_messages", "shop_messages"]
 FACTS_FROM = ["product_messages", "shop_messages", "review_messages"]
 
 
@@ -98,10 +99,18 @@ def product_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("rows in %s: %d", row["table_name"], row["row_count"])
         print(f"rows in {row['table_name']}: {row['row_count']}")
     out = workspace.path(spark, data_dir, "tables", "product_shop")
-    write_table(joins.product_shop(products, shops), out, partition_by="category_id")
+    with workspace.noted(spark, data_dir, "product_shop", OFFERS_FROM):
+        write_table(joins.product_shop(products, shops), out, partition_by="category_id")
     return _read_back(spark, out, schemas.PRODUCT_SHOP)
 
 
+def saved_product_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product_shop table of the current input, written first if it is missing or outdated."""
+    if not workspace.is_current(spark, data_dir, "product_shop", OFFERS_FROM):
+        return product_shop_job(spark, data_dir)
+    return _read_back(spark, workspace.path(spark, data_dir, "tables", "product_shop"), schemas.PRODUCT_SHOP)
+
+
 def review_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join product_shop to reviews and write review_facts by category, overwriting."""
     out = workspace.path(spark, data_dir, "tables", "review_facts")

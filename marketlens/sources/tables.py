@@ -103,22 +103,20 @@ HOLDOUT_CSV_SCHEMA = "review_id bigint, content string, rating int, true_label i
 
 
 def read_holdout_csv(spark: SparkSession, path: str, schema: str = HOLDOUT_CSV_SCHEMA) -> DataFrame:
-    """Hand-labelled reviews kept as CSV with a header: typed on read, multi-line texts whole."""
-    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+    """Hand-labelled reviews kept as CSV with a header: typed on read, multi-line texts whole.
+
+    NULL is written as in `write_table`, so an empty text stays an empty text.
+    """
+    return read_table(spark, path, "csv", schema)
 
 
 def read_word_lists(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:
     """Two word-list text files (one entry per line) as (list_name, word) rows.
 
-    A trailing carriage return is removed, so lists saved with CRLF line ends read the same;
-    nothing else is trimmed or case-folded, and empty lines are skipped.
+    Words are the lines exactly: nothing is trimmed or case-folded, and an empty line is the word ''.
     """
-    parts = []
-    for name, p in (("positive", positive_path), ("negative", negative_path)):
-        lines = spark.read.text(p).select(F.regexp_replace("value", "\r$", "").alias("word"))
-        parts.append(lines.filter(F.col("word") != "").select(F.lit(name).alias("list_name"), "word"))
-    return parts[0].unionByName(parts[1])
+    return union_all([spark.read.text(p).select(F.lit(name).alias("list_name"), F.col("value").alias("word"))
+                      for name, p in (("positive", positive_path), ("negative", negative_path))])
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -62,7 +62,7 @@ def drain(query: StreamingQuery) -> list[int]:
     seen, done = {}, False
     while not done:
         # A query keeps only its latest reports, so they are gathered while it runs.
-        done = query.awaitTermination(1)
+        done = query.awaitTermination(0.1)
         seen |= {p["batchId"]: int(p["numInputRows"]) for p in query.recentProgress}
     counts = [seen[batch] for batch in sorted(seen)]
     for i, n in enumerate(counts):

@@ -73,13 +73,16 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """Names the content of input tables: rows and a sum of row hashes, in any order of rows."""
+    """Names the files of input tables: their number and a sum of hashes of path, size and time.
+
+    No file is opened for this, so it costs a listing even where the tables are very large.
+    """
     parts = []
     for name in tables:
-        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-        row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
-        rows, total = df.agg(F.count(F.lit(1)), F.sum(row)).first()
-        parts.append(f"{name}:{rows}:{total}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir.rstrip('/')}/{name}.parquet")
+        one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        count, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+        parts.append(f"{name}:{count}:{total}")
     return " ".join(parts)
 
 
@@ -89,7 +92,7 @@ def _write_note(spark: SparkSession, data_dir: str, name: str, text: str) -> Non
 
 @contextmanager
 def noted(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> Iterator[None]:
-    """Note which content of `tables` the enclosed job read, once it has ended well."""
+    """Note which files of `tables` the enclosed job read, once it has ended well."""
     now = fingerprint(spark, data_dir, tables)
     _write_note(spark, data_dir, name, "unfinished")
     yield
@@ -97,7 +100,7 @@ def noted(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> I
 
 
 def is_current(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> bool:
-    """Whether the last job noted under `name` ended well and read the content that `tables` have now."""
+    """Whether the last job noted under `name` ended well and read the files that `tables` have now."""
     try:
         note = spark.read.text(path(spark, data_dir, "inputs", name)).first()
     except AnalysisException as err:

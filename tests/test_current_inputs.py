@@ -29,7 +29,7 @@ def test_category_slice_reads_one_folder(spark, sf001):
 
 def test_published_messages_can_be_landed(spark, sf001, scratch):
     sent = responses.responses_to_messages(spark, sf001)
-    topic = workspace.path(spark, sf001, "topics", "review")
+    topic = workspace.path(spark, sf001, "topics", "responses", "topic=review")
     topics.drain(topics.land(topics.read_topic(spark, "review", path=topic), f"{scratch}/raw", f"{scratch}/check"))
     landed = {r.value for r in spark.read.parquet(f"{scratch}/raw").collect()}
     assert landed == {r.message for r in sent.where("topic = 'review'").collect()} and None not in landed
