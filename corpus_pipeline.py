@@ -17,28 +17,38 @@ from marketlens.llm import decontamination, mixing, quality, secrets, shingle_jo
 LEAST_QUALITY = 0.3
 
 
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that an operator reads, and the row as it is in `document`, out of its way."""
+    return docs.select(*columns, F.struct("*").alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    NULL and empty texts are judged like others; repeated rows all stay or all go.
+    """
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return quality.score(_whole_rows(docs, "text"), model).where(F.col("score") >= LEAST_QUALITY).select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; documents without words are no duplicates."""
     return shingle_join.keep_one(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("items") == 0).select(docs.columns)
+    """Drop documents that hold a passage of the benchmark; an empty benchmark drops none."""
+    found = decontamination.find_benchmark(_whole_rows(docs, "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("items") == 0).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace live-looking credentials in the texts; examples that everybody copied stay."""
-    found = secrets.scan(docs)
-    masked = found.withColumn("text", secrets.mask_live(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Replace live-looking credentials in the texts; examples that everybody copied stay. NULL texts stay NULL."""
+    found = secrets.scan(_whole_rows(docs, "doc_id", "source", "text"), keep=["document"])
+    masked = secrets.mask_live(F.col("document.text"), F.col("secrets")).alias("_masked")
+    changed = {"text": F.col("_masked"), "n_chars": F.length("_masked").cast("long")}
+    return found.select("document", masked).select(*[
+        changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
