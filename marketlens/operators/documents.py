@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 CHUNK = 100_000
 
 
-def to_documents(df: DataFrame, index_name: str, chunk: int = CHUNK) -> DataFrame:
-    """(index_name, doc_id, doc) for every row of `df`, repeats as separate documents."""
+def to_documents(df: DataFrame, index_name: str, chunk: int = CHUNK, prefix: str = "", limit: int | None = None) -> DataFrame:
+    """(index_name, doc_id, doc) for every row of `df`, repeats as separate documents.
+
+    The index is named `prefix` + `index_name`; with a `limit`, any so many rows are taken, as for a demo.
+    """
+    df = df if limit is None else df.limit(limit)
     docs = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                                {"ignoreNullFields": "true"}).alias("doc"))
     copies = docs.groupBy("doc").agg(F.count(F.lit(1)).alias("_n"))
@@ -31,7 +35,7 @@ def to_documents(df: DataFrame, index_name: str, chunk: int = CHUNK) -> DataFram
     stop = F.least(F.col("_n"), (F.col("_c") + 1) * chunk)
     numbered = small.unionByName(chunks.select("doc", F.explode(F.sequence(start, stop)).alias("_k")))
     doc_id = F.concat(F.substring(F.sha2(F.col("doc"), 256), 1, 32), F.lit("-"), F.col("_k").cast("string"))
-    return numbered.select(F.lit(index_name).alias("index_name"), doc_id.alias("doc_id"), "doc")
+    return numbered.select(F.lit(prefix + index_name).alias("index_name"), doc_id.alias("doc_id"), "doc")
 
 
 def bulk_lines(documents: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import workspace
+from marketlens.functions.text import clean_text
 from marketlens.functions.values import label_name
-from marketlens.operators import corpus, evaluation, lexicon, models
+from marketlens.operators import corpus, evaluation, lexicon, models, responses
+from marketlens.operators.decode import decode_reviews
 from marketlens.plans import sentiment
-from marketlens.plans.tables import build_reviews
+from marketlens.plans.tables import build_reviews, raw_table
 from marketlens.sources.exports import export_report
 from marketlens.sources.tables import write_table
 
@@ -196,3 +198,25 @@ def score(df: DataFrame, model: models.Bundle | DataFrame, method: str = "lr", w
         name = f"{method}_{'yes' if weighted else 'no'}"
         scored = models.predict(model, name, corpus.drop_rare_words(rows, model.rare_words))
     return scored.select(*kept, "prediction", label_name("prediction").alias("label_name"))
+
+
+def score_table(df: DataFrame, text: str, bundle: models.Bundle, words: DataFrame) -> DataFrame:
+    """The rows of any table whose raw `text` is not NULL, with the class that each of the five predictors gives.
+
+    Texts are cleaned first, and equal cleaned texts are scored once. Columns are added: rule_based
+    and one per saved classifier.
+    """
+    rows = df.where(F.col(text).isNotNull()).withColumn("_clean", clean_text(text))
+    texts = corpus.with_row_id(rows.select(F.col("_clean").alias("clean_content")).distinct())
+    by_rule = lexicon.lexicon_scores(texts, words).select("clean_content", F.col("prediction").alias("rule_based"))
+    learned = models.predict_all(bundle, corpus.drop_rare_words(texts, bundle.rare_words)).select("clean_content", *bundle.classifiers)
+    scores = by_rule.join(learned, "clean_content").withColumnRenamed("clean_content", "_clean")
+    return rows.join(scores, "_clean").select(*df.columns, "rule_based", *bundle.classifiers)
+
+
+def score_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every review in the stored review pages, by the saved models and the word-list rule."""
+    pages = responses.unwrap_reviews(raw_table(spark, data_dir, "api_responses"))
+    reviews = decode_reviews(pages.withColumnRenamed("message", "value"), keep=["response_id", "position"], fields=["content"])
+    scored = score_table(reviews, "content", ensure_bundle(spark, data_dir), sentiment.lexicon_of(spark, data_dir))
+    return scored.select("response_id", "position", "rule_based", "lr_yes", "lr_no", "rf_yes", "rf_no")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import workspace
-from marketlens.operators import decode, documents, responses
+from marketlens.operators import decode, documents, joins, responses
 from marketlens.operators.decode import decode_products
 from marketlens.plans.tables import (
-    build_bigram_counts, build_product_shop, build_review_facts, build_shops, raw_table,
+    build_bigram_counts, build_product_shop, build_reviews, build_shops, raw_table,
 )
 from marketlens.sources.exports import publish, to_messages
 from marketlens.streaming import topics
@@ -123,19 +123,21 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent
 
 
-def search_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_export(spark: SparkSession, data_dir: str, prefix: str = "", limit: int | None = None) -> DataFrame:
     """Write product_shop, review_facts and bigram counts as bulk search documents, one index
     per table; a rerun overwrites each index with the same document ids."""
+    # Written once, for its own index and for the join.
+    offers = workspace.stage(build_product_shop(spark, data_dir))
     sources = {
-        "product_shop": build_product_shop(spark, data_dir),
-        "review_facts": build_review_facts(spark, data_dir),
+        "product_shop": offers,
+        "review_facts": joins.review_facts(offers, build_reviews(spark, data_dir)),
         "bigram_counts": build_bigram_counts(spark, data_dir),
     }
     base = workspace.path(spark, data_dir, "search_index")
     parts = []
     for name, df in sources.items():
         docs_path = f"{base}/documents/{name}"
-        documents.to_documents(df, name).write.mode("overwrite").parquet(docs_path)
+        documents.to_documents(df, name, prefix=prefix, limit=limit).write.mode("overwrite").parquet(docs_path)
         docs = spark.read.parquet(docs_path)
         documents.export_index(docs, f"{base}/bulk/{name}")
         parts.append(docs)
