@@ -45,3 +45,24 @@ def seller_prices(products: DataFrame) -> DataFrame:
     gap = (F.col("max_price") - F.col("min_price")) / F.nullif(F.col("min_price"), F.lit(0))
     return agg.where("sellers > 1").select("id", "sellers", "min_price", "max_price", gap.cast("double").alias("price_gap"),
                                            "cheapest_seller_id", "top_seller_id")
+
+
+def purchase_prices(reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Each review with the price and discount that its offer showed when the customer bought.
+
+    A capture holds from its time until the offer's next one, so a review meets one capture at most.
+    All three columns are NULL if none holds, or if a key or the time of purchase is unknown.
+    """
+    d = decode_products(raw_products, keep=["msg_offset", "published_at"], fields=["id", "current_seller", "price", "discount_rate"])
+    # Purchases are known to the second: a capture counts from the first whole second after it.
+    since = F.ceil(F.unix_micros("published_at") / 1_000_000)
+    captures = d.select(F.col("id").alias("_product"), to_id(F.col("current_seller")["id"]).alias("_seller"), since.alias("_since"),
+                        "msg_offset", F.col("published_at").alias("captured_at"), "price", "discount_rate").dropna(subset=["_product", "_seller"])
+    order = Window.partitionBy("_product", "_seller").orderBy("captured_at", "msg_offset")
+    held = captures.withColumn("_until", F.lead("_since").over(order))
+    bought = to_id("purchased_at")
+    # The hash makes Spark deal both sides anew, so an offer with very many reviews can be split.
+    same = ((F.col("product_id") == F.col("_product")) & (F.col("seller_id") == F.col("_seller"))
+            & (F.xxhash64("product_id", "seller_id") == F.xxhash64("_product", "_seller")))
+    joined = reviews.join(held, same & (bought >= F.col("_since")) & (F.col("_until").isNull() | (bought < F.col("_until"))), "left")
+    return joined.select("id", "product_id", "seller_id", "rating", "purchased_at", "captured_at", "price", "discount_rate")

@@ -31,6 +31,12 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.history(raw_table(spark, data_dir, "product_messages"))
 
 
+def review_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the price and discount that its offer showed when the customer bought."""
+    return listings.purchase_prices(build_reviews(spark, data_dir, ["id", "product_id", "seller_id", "rating", "purchased_at"]),
+                                    raw_table(spark, data_dir, "product_messages"))
+
+
 def seller_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product with several sellers: who is cheapest, the price gap, and who sells most."""
     return listings.seller_prices(build_products(spark, data_dir, ["price", "all_time_quantity_sold"]))

@@ -77,3 +77,12 @@ f AS (SELECT CASE WHEN product_id IS NULL OR seller_id IS NULL THEN 'no_key'
 k AS (SELECT unnest(['no_key', 'unknown_product', 'other_seller', 'unknown_shop', 'repeated', 'joined']) AS fate)
 SELECT k.fate, COUNT(f.fate), CAST(coalesce(SUM(CASE WHEN k.fate IN ('repeated', 'joined') THEN n END), 0) AS BIGINT),
   COUNT(f.fate) / nullif((SELECT COUNT(*) FROM f), 0) FROM k LEFT JOIN f USING (fate) GROUP BY k.fate"""
+
+REVIEW_PURCHASE_PRICES_SQL = f"""WITH {REVIEWS_SQL},
+m AS (SELECT value::JSON AS j, published_at, msg_offset FROM product_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+d AS (SELECT DISTINCT {_long('id')} AS p, TRY_CAST(json_extract_string(j, '$.current_seller.id') AS BIGINT) AS s, published_at::TIMESTAMP AS t,
+        msg_offset, {_long('price')} AS price, {_double('discount_rate')} AS discount_rate FROM m),
+r AS (SELECT row_number() OVER () AS n, * FROM reviews)
+SELECT r.id, product_id, seller_id, rating, purchased_at, d.t, d.price, d.discount_rate
+FROM r LEFT JOIN d ON p = product_id AND s = seller_id AND epoch_us(t) <= CAST(TRY_CAST(purchased_at AS BIGINT) AS HUGEINT) * 1000000
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY t DESC NULLS LAST, msg_offset DESC) = 1"""

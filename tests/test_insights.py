@@ -14,6 +14,7 @@ PAIRS = [
     (insights.customers_also_reviewed, insights_sql.CUSTOMERS_ALSO_REVIEWED_SQL),
     (insights.customer_retention, insights_sql.CUSTOMER_RETENTION_SQL),
     (insights.listing_history, insights_sql.LISTING_HISTORY_SQL),
+    (insights.review_purchase_prices, insights_sql.REVIEW_PURCHASE_PRICES_SQL),
     (insights.seller_price_comparison, insights_sql.SELLER_PRICE_COMPARISON_SQL),
     (insights.category_monthly_trend, insights_sql.CATEGORY_MONTHLY_TREND_SQL),
     (insights.category_report_job, insights_sql.CATEGORY_REPORT_SQL),
