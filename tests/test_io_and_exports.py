@@ -1,5 +1,6 @@
 """Round trips through every format, search documents, topic messages and the offer graph."""
 
+import glob
 import json
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import documents, responses
 from marketlens.operators.decode import decode_shops
+from marketlens.plans import storage
 from marketlens.plans.storage import roundtrip
 from marketlens.sources.exports import to_messages
 
@@ -112,3 +114,21 @@ def test_source_helpers(spark, scratch):
     register_views({"lex": lex})
     assert spark.sql("SELECT COUNT(*) FROM lex").first()[0] == 4
     assert union_all([lex, lex]).count() == 8
+
+
+def test_copies_fill_exactly_n_files(spark, scratch):
+    spark.range(0, 9000, 1, 3).withColumn("text", F.lit("same")).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    for n in (1, 7, 30, 400):
+        storage.write_copies(rows, 9000, f"{scratch}/{n}", n)
+        assert len(glob.glob(f"{scratch}/{n}/part-*")) == n
+        back = spark.read.parquet(f"{scratch}/{n}").groupBy("id").count()
+        assert back.where("count = 4").count() == back.count() == 9000
+
+
+def test_copies_are_made_after_rows_are_dealt_out(spark, scratch, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(storage, "replicate", lambda df, times: dealt.append(df.rdd.getNumPartitions()) or df)
+    spark.range(9000).write.parquet(f"{scratch}/rows")
+    storage.write_copies(spark.read.parquet(f"{scratch}/rows"), 9000, f"{scratch}/out", 13)
+    assert dealt == [13]
