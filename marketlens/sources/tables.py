@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 FORMATS = ("parquet", "csv", "json", "orc")
 CSV_NULL = "\\N"
+ROWS_PER_TEXT_FILE = 100_000
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -78,6 +79,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
     For a partitioned write the rows are first clustered by the partition columns
     (`rebalance`), so each task writes few folders and no single task writes them all.
+
+    CSV and JSON files are compressed (gzip), since they repeat long texts. One task reads such a
+    file whole, so each holds at most `ROWS_PER_TEXT_FILE` rows.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     if fmt == "csv":
@@ -89,6 +93,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer = writer.options(**CSV_WRITE_OPTIONS)
     elif fmt == "json":
         writer = writer.options(**JSON_WRITE_OPTIONS)
+    if fmt in ("csv", "json"):
+        writer = writer.options(compression="gzip", maxRecordsPerFile=ROWS_PER_TEXT_FILE)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)

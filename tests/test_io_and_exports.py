@@ -11,6 +11,7 @@ from marketlens.operators import documents, responses
 from marketlens.operators.decode import decode_shops
 from marketlens.plans import storage
 from marketlens.plans.storage import roundtrip
+from marketlens.sources import tables
 from marketlens.sources.exports import to_messages
 
 AWKWARD = [
@@ -116,6 +117,17 @@ def test_source_helpers(spark, scratch):
     assert union_all([lex, lex]).count() == 8
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_tables_are_compressed_and_cut_by_rows(spark, scratch, fmt, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TEXT_FILE", 30)
+    df = spark.range(0, 100, 1, 1).select("id", F.lit(7).alias("part"), F.repeat(F.lit("text "), 50).alias("text"))
+    tables.write_table(df, f"{scratch}/t", fmt, partition_by="part")
+    files = glob.glob(f"{scratch}/t/part=7/part-*.gz")
+    rows = [spark.read.option("header", "true").format(fmt).load(f).count() for f in files]
+    assert sum(rows) == 100 and max(rows) <= 30
+    assert sorted(tables.read_table(spark, f"{scratch}/t", fmt, df.schema).select(*df.columns).collect()) == sorted(df.collect())
+
+
 def test_copies_fill_exactly_n_files(spark, scratch):
     spark.range(0, 9000, 1, 3).withColumn("text", F.lit("same")).write.parquet(f"{scratch}/rows")
     rows = spark.read.parquet(f"{scratch}/rows")
