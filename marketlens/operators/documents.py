@@ -49,12 +49,12 @@ def export_index(documents: DataFrame, path: str, fmt: str = "text",
                  options: dict[str, str] | None = None) -> None:
     """Write documents for a search engine, overwriting.
 
-    `fmt="text"` writes bulk-load files; another format name (such as a search-engine
+    `fmt="text"` writes bulk-load files, compressed with gzip as bulk endpoints accept them; another format name (such as a search-engine
     connector) receives the documents with `doc_id` as the id column, so a rerun replaces
     documents instead of adding them.
     """
     if fmt == "text":
-        bulk_lines(documents).write.mode("overwrite").text(path)
+        bulk_lines(documents).write.mode("overwrite").text(path, compression="gzip")
     else:
         (documents.write.format(fmt).options(**(options or {}))
          .mode("overwrite").save(path))

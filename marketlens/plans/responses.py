@@ -137,7 +137,7 @@ def search_index_export(spark: SparkSession, data_dir: str, prefix: str = "", li
     parts = []
     for name, df in sources.items():
         docs_path = f"{base}/documents/{name}"
-        documents.to_documents(df, name, prefix=prefix, limit=limit).write.mode("overwrite").parquet(docs_path)
+        documents.to_documents(df, name, prefix=prefix, limit=limit).write.mode("overwrite").parquet(docs_path, compression="zstd")
         docs = spark.read.parquet(docs_path)
         documents.export_index(docs, f"{base}/bulk/{name}")
         parts.append(docs)

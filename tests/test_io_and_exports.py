@@ -144,3 +144,10 @@ def test_copies_are_made_after_rows_are_dealt_out(spark, scratch, monkeypatch):
     spark.range(9000).write.parquet(f"{scratch}/rows")
     storage.write_copies(spark.read.parquet(f"{scratch}/rows"), 9000, f"{scratch}/out", 13)
     assert dealt == [13]
+
+
+def test_bulk_files_are_compressed(spark, scratch):
+    docs = documents.to_documents(spark.range(50).toDF("n"), "numbers")
+    documents.export_index(docs, f"{scratch}/bulk")
+    assert glob.glob(f"{scratch}/bulk/part-*.txt.gz") and not glob.glob(f"{scratch}/bulk/part-*.txt")
+    assert spark.read.text(f"{scratch}/bulk").count() == 100
