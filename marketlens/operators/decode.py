@@ -32,10 +32,15 @@ def _only_object(value: Column) -> Column:
 
 
 def parse_object(df: DataFrame, value: Column, schema: T.StructType | str, name: str) -> DataFrame:
-    """Add `name`: the text parsed against `schema`; NULL unless it is one complete JSON object."""
+    """Add `name`: the text parsed against `schema`; NULL unless it is one complete JSON object.
+
+    The object comes out of a generator, which filters on its fields can't pass. Otherwise a join on
+    two of them would parse every text dozens of times, once for each mention of the object.
+    """
     kind = schema.simpleString() if isinstance(schema, T.StructType) else f"struct<{schema}>"
     found = F.from_json(_only_object(value), f"array<{kind}>", STRICT)
-    return df.withColumn(name, found).withColumn(name, F.when(F.size(name) == 1, F.get(name, F.lit(0))))
+    only = F.when(F.size(name) == 1, F.get(name, F.lit(0)))
+    return df.withColumn(name, found).withColumn(name, F.explode(F.array(only)))
 
 
 def whole_objects(value: Column) -> Column:

@@ -2,7 +2,9 @@
 
 import json
 
-from marketlens.operators import decode, reports, responses
+from pyspark.sql import functions as F
+
+from marketlens.operators import clean, decode, reports, responses
 
 
 def _messages(spark, *values):
@@ -46,3 +48,12 @@ def test_revenue_is_not_rounded(spark):
     shop = spark.createDataFrame([("a", 1_234_567, 1), ("a", None, 5), ("b", None, 1), ("c", 3_000_000_000, 7)],
                                  "category_name string, price long, all_time_quantity_sold long")
     assert [tuple(r) for r in reports.revenue_by_category(shop).collect()] == [("c", 21.0), ("a", 0.001234567), ("b", None)]
+
+
+def test_filters_on_fields_do_not_parse_the_texts_again(spark):
+    # A made-up review.
+    text = F.format_string('{"id":%d,"product_id":2,"seller":{"id":3}}', "id")
+    reviews = clean.clean_reviews(spark.range(3).select(text.alias("value")))
+    kept = reviews.where("product_id is not null and seller_id is not null")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+    assert kept.count() == 3
