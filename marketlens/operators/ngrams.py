@@ -26,10 +26,16 @@ def bigram_counts(reviews: DataFrame) -> DataFrame:
     return ngram_counts(reviews, 2, "sentiment").select("sentiment", "word", "count")
 
 
-def raw_ngram_counts(reviews: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
-    """Counts of 1-, 2- and 3-grams of the raw review text per rating label."""
-    base = reviews.filter(F.col("content").isNotNull()).select(
-        "label", tokens("content").alias("_t"))
+def raw_ngram_counts(reviews: DataFrame, sizes=(1, 2, 3), parts: int | None = None) -> DataFrame:
+    """Counts of 1-, 2- and 3-grams of the raw review text per rating label.
+
+    A task holds the different n-grams of all its texts. With `parts`, the texts are first dealt out
+    evenly to so many tasks, which bounds what each of them holds.
+    """
+    texts = reviews.filter(F.col("content").isNotNull()).select("label", "content")
+    if parts:
+        texts = texts.repartition(parts)
+    base = texts.select("label", tokens("content").alias("_t"))
     grams = base.select("label", F.explode(F.array(*[
         F.struct(F.lit(n).cast("int").alias("n"), ngrams(F.col("_t"), n).alias("g"))
         for n in sizes])).alias("_s"))

@@ -14,6 +14,7 @@ from marketlens.sources.tables import read_holdout_csv, read_word_lists, write_t
 
 #: Landed tables behind the train and test sets.
 CORPUS_FROM = ["review_messages", "holdout_reviews"]
+MESSAGE_BYTES_PER_TASK = 1 << 24
 
 
 # Inputs -----------------------------------------------------------------------------------
@@ -229,9 +230,13 @@ def lexicon_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # N-gram queries ---------------------------------------------------------------------------
 
-def raw_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw-text 1-, 2- and 3-gram counts per label, written sorted by count per label and n."""
-    counts = ngrams.raw_ngram_counts(build_reviews(spark, data_dir, ["content", "label"]))
+def raw_ngram_counts(spark: SparkSession, data_dir: str, task_bytes: int = MESSAGE_BYTES_PER_TASK) -> DataFrame:
+    """Raw-text 1-, 2- and 3-gram counts per label, written sorted by count per label and n.
+
+    The n-grams of about `task_bytes` of messages are counted in one task.
+    """
+    size = raw_table(spark, data_dir, "review_messages").agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    counts = ngrams.raw_ngram_counts(build_reviews(spark, data_dir, ["content", "label"]), parts=size // task_bytes + 1)
     path = workspace.path(spark, data_dir, "tables", "raw_ngram_counts")
     # A global sort deals a large label to several tasks; its files in name order are sorted.
     ngrams.by_frequency(counts, ["label", "n"]).write.mode("overwrite").partitionBy("label", "n").parquet(path)
