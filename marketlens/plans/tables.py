@@ -92,15 +92,14 @@ def clean_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_shop_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join products to shops, report the input counts, and write product_shop by category."""
-    products, shops = build_products(spark, data_dir), build_shops(spark, data_dir)
-    reviews = build_reviews(spark, data_dir, [])
-    counts = reports.table_counts({"products": products, "shops": shops, "reviews": reviews})
+    counts = reports.table_counts({"products": build_products(spark, data_dir, []), "shops": build_shops(spark, data_dir),
+                                   "reviews": build_reviews(spark, data_dir, [])})
     for row in counts.collect():
         log.info("rows in %s: %d", row["table_name"], row["row_count"])
         print(f"rows in {row['table_name']}: {row['row_count']}")
     out = workspace.path(spark, data_dir, "tables", "product_shop")
     with workspace.noted(spark, data_dir, "product_shop", OFFERS_FROM):
-        write_table(joins.product_shop(products, shops), out, partition_by="category_id")
+        write_table(build_product_shop(spark, data_dir), out, partition_by="category_id")
     return _read_back(spark, out, schemas.PRODUCT_SHOP)
 
 
@@ -112,10 +111,17 @@ def saved_product_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join product_shop to reviews and write review_facts by category, overwriting."""
+    """Join product_shop to reviews and write review_facts by category, overwriting.
+
+    A saved product_shop table of the current input is read rather than built again.
+    """
     out = workspace.path(spark, data_dir, "tables", "review_facts")
     with workspace.noted(spark, data_dir, "review_facts", FACTS_FROM):
-        write_table(build_review_facts(spark, data_dir), out, partition_by="category_id")
+        if workspace.is_current(spark, data_dir, "product_shop", OFFERS_FROM):
+            facts = joins.review_facts(saved_product_shop(spark, data_dir), build_reviews(spark, data_dir))
+        else:
+            facts = build_review_facts(spark, data_dir)
+        write_table(facts, out, partition_by="category_id")
     return _read_back(spark, out, schemas.REVIEW_FACTS)
 
 
